@@ -270,3 +270,225 @@ FROM bins, s WHERE s.n > 0 ORDER BY bin
 
 DASH_BENEFICIARY_HISTOGRAM = _histogram("dB")
 DASH_PAYMENT_HISTOGRAM = _histogram("dP")
+
+# --- staging and quality -----------------------------------------------------------------
+
+STAGED_CTE = """
+WITH staged AS (
+  SELECT
+    nullif(Rndrng_NPI, '') AS rndrng_npi,
+    nullif(Rndrng_Prvdr_Last_Org_Name, '') AS rndrng_prvdr_last_org_name,
+    nullif(Rndrng_Prvdr_First_Name, '') AS rndrng_prvdr_first_name,
+    nullif(Rndrng_Prvdr_Crdntls, '') AS rndrng_prvdr_crdntls,
+    nullif(Rndrng_Prvdr_Ent_Cd, '') AS rndrng_prvdr_ent_cd,
+    nullif(Rndrng_Prvdr_City, '') AS rndrng_prvdr_city,
+    nullif(Rndrng_Prvdr_State_Abrvtn, '') AS rndrng_prvdr_state_abrvtn,
+    nullif(Rndrng_Prvdr_Zip5, '') AS rndrng_prvdr_zip5,
+    nullif(Rndrng_Prvdr_Type, '') AS rndrng_prvdr_type,
+    nullif(HCPCS_Cd, '') AS hcpcs_cd,
+    nullif(HCPCS_Desc, '') AS hcpcs_desc,
+    nullif(HCPCS_Drug_Ind, '') AS hcpcs_drug_ind,
+    nullif(Place_Of_Srvc, '') AS place_of_srvc,
+    nullif(Tot_Benes, '') AS tot_benes,
+    nullif(Tot_Srvcs, '') AS tot_srvcs,
+    nullif(Tot_Bene_Day_Srvcs, '') AS tot_bene_day_srvcs,
+    nullif(Avg_Sbmtd_Chrg, '') AS avg_sbmtd_chrg,
+    nullif(Avg_Mdcr_Alowd_Amt, '') AS avg_mdcr_alowd_amt,
+    nullif(Avg_Mdcr_Pymt_Amt, '') AS avg_mdcr_pymt_amt,
+    nullif(Avg_Mdcr_Stdzd_Amt, '') AS avg_mdcr_stdzd_amt,
+    nullif(source_file, '') AS source_file,
+    file_modified_at,
+    TRY_CAST(nullif(regexp_extract(source_file, 'year=([0-9]{4})', 1), '') AS INTEGER) AS year
+  FROM provider_claims
+), keyed AS (
+  SELECT *,
+    md5(concat_ws('|', rndrng_npi, hcpcs_cd, place_of_srvc, CAST(year AS VARCHAR))) AS record_id,
+    TIMESTAMPTZ '2027-01-01 00:00:00+00' AS ingestion_timestamp
+  FROM staged
+), flagged AS (
+  SELECT *,
+    CASE WHEN rndrng_npi IS NULL OR hcpcs_cd IS NULL OR tot_benes IS NULL OR avg_sbmtd_chrg IS NULL
+         THEN 1 ELSE 0 END AS critical_null_violation,
+    CASE WHEN TRY_CAST(avg_sbmtd_chrg AS DECIMAL(12,2)) < TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(12,2))
+           OR TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(12,2)) < TRY_CAST(avg_mdcr_pymt_amt AS DECIMAL(12,2))
+         THEN 1 ELSE 0 END AS financial_order_violation,
+    CASE WHEN trunc(TRY_CAST(tot_benes AS DOUBLE)) > trunc(TRY_CAST(tot_srvcs AS DOUBLE))
+         THEN 1 ELSE 0 END AS beneficiary_logic_violation,
+    CASE WHEN TRY_CAST(avg_sbmtd_chrg AS DECIMAL(12,2)) < 0 OR TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(12,2)) < 0
+           OR TRY_CAST(avg_mdcr_pymt_amt AS DECIMAL(12,2)) < 0
+         THEN 1 ELSE 0 END AS negative_value_violation
+  FROM keyed
+), checked AS (
+  SELECT *,
+    CASE WHEN critical_null_violation = 0 AND financial_order_violation = 0
+          AND beneficiary_logic_violation = 0 AND negative_value_violation = 0 THEN 1 ELSE 0 END AS quality_pass
+  FROM flagged
+)
+"""
+
+_MEASURE_TEXT = "tot_benes, tot_srvcs, avg_sbmtd_chrg, avg_mdcr_alowd_amt, avg_mdcr_pymt_amt"
+_FLAGS = "critical_null_violation, financial_order_violation, beneficiary_logic_violation, negative_value_violation"
+
+CLAIMS_QUALITY_FLAGS = STAGED_CTE + f"""
+SELECT record_id, year, rndrng_npi, hcpcs_cd, place_of_srvc, {_MEASURE_TEXT}, {_FLAGS}, quality_pass FROM checked
+"""
+
+CLAIMS_PASSED = STAGED_CTE + f"""
+SELECT record_id, year, rndrng_npi, hcpcs_cd, place_of_srvc, {_MEASURE_TEXT}, file_modified_at, ingestion_timestamp
+FROM checked WHERE quality_pass = 1
+"""
+
+CLAIMS_QUARANTINE = STAGED_CTE + f"""
+SELECT rndrng_npi, hcpcs_cd, {_MEASURE_TEXT}, year, {_FLAGS} FROM checked WHERE quality_pass = 0
+"""
+
+
+def _metrics(group: str = "", keys: str = "") -> str:
+    return f"""
+, m AS (
+  SELECT {keys} count(*) AS total_records, CAST(sum(quality_pass) AS BIGINT) AS records_passed,
+    CAST(sum(critical_null_violation) AS BIGINT) AS null_violations,
+    CAST(sum(financial_order_violation) AS BIGINT) AS financial_violations,
+    CAST(sum(beneficiary_logic_violation) AS BIGINT) AS beneficiary_violations,
+    CAST(sum(negative_value_violation) AS BIGINT) AS negative_violations
+  FROM checked {group}
+), s AS (
+  SELECT *, coalesce(records_passed, 0) AS passed,
+    CASE WHEN total_records > 0 THEN 100.0 * coalesce(records_passed, 0) / total_records ELSE 0.0 END AS score
+  FROM m
+)
+"""
+
+
+CLAIMS_QUALITY_METRICS = STAGED_CTE + _metrics() + f"""
+SELECT total_records, passed AS records_passed, total_records - passed AS records_failed,
+  coalesce(null_violations, 0) AS null_violations, coalesce(financial_violations, 0) AS financial_violations,
+  coalesce(beneficiary_violations, 0) AS beneficiary_violations, coalesce(negative_violations, 0) AS negative_violations,
+  {_r2('score')} AS quality_score,
+  CASE WHEN score >= 95 THEN 'PASSED' WHEN score >= 80 THEN 'WARNING' ELSE 'FAILED' END AS status,
+  score >= 80 AS gate_open
+FROM s
+"""
+
+CLAIMS_QUALITY_BY_FILE = STAGED_CTE + _metrics("GROUP BY source_file, file_modified_at, year", "source_file, file_modified_at, year,") + f"""
+SELECT source_file, file_modified_at, year, total_records, passed AS records_passed, total_records - passed AS records_failed,
+  null_violations, financial_violations, beneficiary_violations, negative_violations,
+  {_r2('score')} AS quality_score,
+  CASE WHEN score >= 95 THEN 'PASSED' WHEN score >= 80 THEN 'WARNING' ELSE 'FAILED' END AS status
+FROM s ORDER BY file_modified_at, source_file
+"""
+
+QUARANTINE_SUMMARY_BY_YEAR = STAGED_CTE + f"""
+, y AS (SELECT year, count(*) AS year_rows FROM checked GROUP BY year),
+f AS (
+  SELECT year, CAST(critical_null_violation AS VARCHAR) || CAST(financial_order_violation AS VARCHAR)
+      || CAST(beneficiary_logic_violation AS VARCHAR) || CAST(negative_value_violation AS VARCHAR) AS violation_pattern,
+    count(*) AS failed_rows
+  FROM checked WHERE quality_pass = 0 GROUP BY ALL
+)
+SELECT f.year, violation_pattern, failed_rows, {_r2('100.0 * failed_rows / y.year_rows')} AS share_of_year_pct
+FROM f JOIN y ON f.year IS NOT DISTINCT FROM y.year
+ORDER BY f.year DESC NULLS LAST, failed_rows DESC, violation_pattern
+"""
+
+CLAIMS_TYPE_RANGE_RULES = STAGED_CTE + """
+, u AS (
+  SELECT record_id, year,
+    (CASE WHEN tot_benes IS NOT NULL AND NOT regexp_full_match(tot_benes, '[+-]?[0-9]+(\\.[0-9]+)?') THEN 1 ELSE 0 END
+   + CASE WHEN tot_srvcs IS NOT NULL AND NOT regexp_full_match(tot_srvcs, '[+-]?[0-9]+(\\.[0-9]+)?') THEN 1 ELSE 0 END
+   + CASE WHEN avg_sbmtd_chrg IS NOT NULL AND NOT regexp_full_match(avg_sbmtd_chrg, '[+-]?[0-9]+(\\.[0-9]+)?') THEN 1 ELSE 0 END
+   + CASE WHEN avg_mdcr_alowd_amt IS NOT NULL AND NOT regexp_full_match(avg_mdcr_alowd_amt, '[+-]?[0-9]+(\\.[0-9]+)?') THEN 1 ELSE 0 END
+   + CASE WHEN avg_mdcr_pymt_amt IS NOT NULL AND NOT regexp_full_match(avg_mdcr_pymt_amt, '[+-]?[0-9]+(\\.[0-9]+)?') THEN 1 ELSE 0 END
+    ) AS n
+  FROM keyed
+)
+SELECT record_id, year, CAST(n AS INTEGER) AS uncastable_count, CASE WHEN n > 0 THEN 1 ELSE 0 END AS type_violation,
+  CASE WHEN year IS NULL OR year NOT BETWEEN 2013 AND 2023 THEN 1 ELSE 0 END AS range_violation
+FROM u
+"""
+
+_LATEST = """
+, latest AS (
+  SELECT * FROM checked WHERE quality_pass = 1
+  QUALIFY row_number() OVER (
+    PARTITION BY record_id ORDER BY file_modified_at DESC,
+      rndrng_npi ASC NULLS FIRST, rndrng_prvdr_last_org_name ASC NULLS FIRST, rndrng_prvdr_first_name ASC NULLS FIRST,
+      rndrng_prvdr_crdntls ASC NULLS FIRST, rndrng_prvdr_ent_cd ASC NULLS FIRST, rndrng_prvdr_city ASC NULLS FIRST,
+      rndrng_prvdr_state_abrvtn ASC NULLS FIRST, rndrng_prvdr_zip5 ASC NULLS FIRST, rndrng_prvdr_type ASC NULLS FIRST,
+      hcpcs_cd ASC NULLS FIRST, hcpcs_desc ASC NULLS FIRST, hcpcs_drug_ind ASC NULLS FIRST, place_of_srvc ASC NULLS FIRST,
+      tot_benes ASC NULLS FIRST, tot_srvcs ASC NULLS FIRST, tot_bene_day_srvcs ASC NULLS FIRST,
+      avg_sbmtd_chrg ASC NULLS FIRST, avg_mdcr_alowd_amt ASC NULLS FIRST, avg_mdcr_pymt_amt ASC NULLS FIRST,
+      avg_mdcr_stdzd_amt ASC NULLS FIRST, source_file ASC NULLS FIRST) = 1
+)
+"""
+
+_FLAGSHIP_CLAIMS = """
+, claims AS (
+  SELECT rndrng_npi AS npi, hcpcs_cd AS code, avg_mdcr_pymt_amt AS pymt_txt, year,
+    TRY_CAST(tot_srvcs AS DECIMAL(18,6)) AS S,
+    TRY_CAST(tot_benes AS DECIMAL(18,6)) AS B,
+    TRY_CAST(avg_sbmtd_chrg AS DECIMAL(18,8)) AS C,
+    TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(18,8)) AS A,
+    TRY_CAST(avg_mdcr_pymt_amt AS DECIMAL(18,8)) AS P,
+    CAST(TRY_CAST(avg_sbmtd_chrg AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(18,6)) AS xCS,
+    CAST(TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(18,6)) AS xAS,
+    CAST(TRY_CAST(avg_mdcr_pymt_amt AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(18,6)) AS xPS
+  FROM latest
+  WHERE (SELECT CASE WHEN count(*) > 0 THEN 100.0 * sum(quality_pass) / count(*) ELSE 0 END FROM checked) >= 80
+)
+"""
+
+FLAGSHIP_PROVIDER_REVENUE = STAGED_CTE + _LATEST + _FLAGSHIP_CLAIMS + PROVIDER_REVENUE_PERFORMANCE_BODY
+
+# --- API load jobs -------------------------------------------------------------------------
+
+_STAGED_COLS = """rndrng_npi, rndrng_prvdr_last_org_name, rndrng_prvdr_first_name, rndrng_prvdr_crdntls,
+  rndrng_prvdr_ent_cd, rndrng_prvdr_city, rndrng_prvdr_state_abrvtn, rndrng_prvdr_zip5, rndrng_prvdr_type,
+  hcpcs_cd, hcpcs_desc, hcpcs_drug_ind, place_of_srvc, tot_benes, tot_srvcs, tot_bene_day_srvcs,
+  avg_sbmtd_chrg, avg_mdcr_alowd_amt, avg_mdcr_pymt_amt, avg_mdcr_stdzd_amt, source_file, file_modified_at,
+  year, record_id, ingestion_timestamp"""
+
+API_CLAIMS_STAGE = STAGED_CTE + f"SELECT {_STAGED_COLS} FROM keyed"
+
+API_CLAIMS_QUALITY = STAGED_CTE + _metrics() + f"""
+SELECT 'public-api-data-quality' AS job_run_id, TIMESTAMPTZ '2027-01-01 00:00:00+00' AS "timestamp",
+  DATE '2027-01-01' AS execution_date, total_records AS records_processed, passed AS records_passed,
+  total_records - passed AS records_failed, {_r2('score')} AS quality_score,
+  coalesce(null_violations, 0) AS null_violations, coalesce(financial_violations, 0) AS financial_violations,
+  coalesce(beneficiary_violations, 0) AS beneficiary_violations, coalesce(negative_violations, 0) AS negative_violations,
+  CASE WHEN score >= 95 THEN 'PASSED' WHEN score >= 80 THEN 'WARNING' ELSE 'FAILED' END AS status,
+  CAST(epoch(TIMESTAMPTZ '2027-01-01 00:00:00+00') AS BIGINT) + 7776000 AS ttl_timestamp
+FROM s
+"""
+
+API_CLAIMS_CURATE = STAGED_CTE + _LATEST + f"SELECT {_STAGED_COLS} FROM latest"
+
+API_CLAIMS_LOAD = STAGED_CTE + _LATEST + f"""
+SELECT {_STAGED_COLS} FROM latest
+WHERE (SELECT CASE WHEN count(*) > 0 THEN 100.0 * sum(quality_pass) / count(*) ELSE 0 END FROM checked) >= 80
+"""
+
+_RELOAD_COLS = """record_id, year, rndrng_npi, hcpcs_cd, place_of_srvc, tot_benes, tot_srvcs, avg_sbmtd_chrg,
+  avg_mdcr_alowd_amt, avg_mdcr_pymt_amt, file_modified_at"""
+
+
+def _latest_where(cond: str) -> str:
+    return _LATEST.replace("SELECT * FROM checked WHERE quality_pass = 1", f"SELECT * FROM checked WHERE quality_pass = 1 AND {cond}")
+
+
+def _gate(cond: str) -> str:
+    return f"(SELECT CASE WHEN count(*) > 0 THEN 100.0 * sum(quality_pass) / count(*) ELSE 0 END FROM checked WHERE {cond}) >= 80"
+
+
+API_CLAIMS_YEAR_RELOAD = (
+    STAGED_CTE
+    + _latest_where("file_modified_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'").replace("latest AS", "first_build AS")
+    + _latest_where("year = 2021").replace("latest AS", "reloaded AS")
+    + f"""
+SELECT {_RELOAD_COLS} FROM first_build
+WHERE (year IS NULL OR year <> 2021) AND {_gate("file_modified_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'")}
+UNION ALL
+SELECT {_RELOAD_COLS} FROM reloaded
+WHERE {_gate("file_modified_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'")} AND {_gate("year = 2021")}
+"""
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -39,6 +40,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if isinstance(v, (datetime.datetime, datetime.date)) and not isinstance(v, pd.Timestamp):
+        v = pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if hasattr(v, "item"):
