@@ -7,6 +7,10 @@ import os
 from pyspark.sql import DataFrame
 
 
+# CSV writes trim leading and trailing blanks unless told not to; text must land unchanged.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _rebalanced(df: DataFrame, by: str | None) -> DataFrame:
     # Without a repartition, a partitioned write opens one file per (task, partition value);
     # a rebalance on the partition column gives few files per value, split when a value is big.
@@ -61,6 +65,7 @@ def landing_write(df: DataFrame, path: str, fmt: str = "parquet", compression: s
     if fmt == "csv":
         w = (
             w.option("header", "true")
+            .options(**KEEP_BLANKS)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             .option("nullValue", "")
             .option("emptyValue", '""')
@@ -75,6 +80,8 @@ def records_to_csv(df: DataFrame, path: str, by: str = "year") -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")
+        .option("escape", '"')
+        .options(**KEEP_BLANKS)
         .partitionBy(by)
         .csv(path)
     )
@@ -84,7 +91,7 @@ def result_export(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Save a query result under a results location, replacing an earlier result there."""
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w = w.option("header", "true").option("nullValue", "").option("emptyValue", '""')
+        w = w.option("header", "true").options(**KEEP_BLANKS).option("nullValue", "").option("emptyValue", '""')
     w.format(fmt).save(path)
 
 
