@@ -13,10 +13,21 @@ from pyspark.sql import functions as F
 
 from carelake.functions.columns import as_double
 
-S = as_double("tot_srvcs")
-B = as_double("tot_benes")
-C = as_double("avg_sbmtd_chrg")
-P = as_double("avg_mdcr_pymt_amt")
+
+def S() -> Column:
+    return as_double("tot_srvcs")
+
+
+def B() -> Column:
+    return as_double("tot_benes")
+
+
+def C() -> Column:
+    return as_double("avg_sbmtd_chrg")
+
+
+def P() -> Column:
+    return as_double("avg_mdcr_pymt_amt")
 
 
 def top_k(df: DataFrame, by: str, measure: Column, name: str, k: int | None = 20, out_key: str | None = None) -> DataFrame:
@@ -30,38 +41,38 @@ def top_k(df: DataFrame, by: str, measure: Column, name: str, k: int | None = 20
 def dash_cards(claims: DataFrame) -> DataFrame:
     """One row of card values: totals, distinct counts and plain (unweighted) payment and charge sums."""
     return claims.agg(
-        F.sum(S).alias("total_services"),
+        F.sum(S()).alias("total_services"),
         F.count_distinct("rndrng_npi").alias("unique_providers"),
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
-        F.avg(P).alias("avg_payment"),
-        F.sum(P).alias("sum_avg_payment"),
-        F.sum(B).alias("total_beneficiaries"),
-        F.sum(C).alias("sum_avg_charge"),
+        F.avg(P()).alias("avg_payment"),
+        F.sum(P()).alias("sum_avg_payment"),
+        F.sum(B()).alias("total_beneficiaries"),
+        F.sum(C()).alias("sum_avg_charge"),
     )
 
 
 def dash_top_providers_by_services(claims: DataFrame, k: int | None = 20) -> DataFrame:
-    return top_k(claims, "rndrng_npi", F.sum(S), "total_services", k, "provider_id")
+    return top_k(claims, "rndrng_npi", F.sum(S()), "total_services", k, "provider_id")
 
 
 def dash_top_procedures(claims: DataFrame, k: int | None = 20) -> DataFrame:
-    return top_k(claims, "hcpcs_cd", F.sum(S), "total_services", k, "procedure_code")
+    return top_k(claims, "hcpcs_cd", F.sum(S()), "total_services", k, "procedure_code")
 
 
 def dash_top_providers_by_avg_payment(claims: DataFrame, k: int | None = 20) -> DataFrame:
-    return top_k(claims, "rndrng_npi", F.avg(P), "avg_payment", k, "provider_id")
+    return top_k(claims, "rndrng_npi", F.avg(P()), "avg_payment", k, "provider_id")
 
 
 def dash_top_providers_by_payment_sum(claims: DataFrame, k: int | None = 20) -> DataFrame:
-    return top_k(claims, "rndrng_npi", F.sum(P), "sum_avg_payment", k, "provider_id")
+    return top_k(claims, "rndrng_npi", F.sum(P()), "sum_avg_payment", k, "provider_id")
 
 
 def dash_provider_procedure_table(claims: DataFrame) -> DataFrame:
     g = claims.groupBy("rndrng_npi", "hcpcs_cd").agg(
-        F.sum(S).alias("total_services"),
-        F.sum(B).alias("total_beneficiaries"),
-        F.avg(C).alias("avg_charge"),
-        F.avg(P).alias("avg_payment"),
+        F.sum(S()).alias("total_services"),
+        F.sum(B()).alias("total_beneficiaries"),
+        F.avg(C()).alias("avg_charge"),
+        F.avg(P()).alias("avg_payment"),
     )
     return g.select(
         F.col("rndrng_npi").alias("provider_id"),
@@ -75,13 +86,13 @@ def dash_provider_procedure_table(claims: DataFrame) -> DataFrame:
 
 def dash_cost_scatter(claims: DataFrame) -> DataFrame:
     g = claims.groupBy("hcpcs_cd").agg(
-        F.avg(C).alias("avg_charge"), F.avg(P).alias("avg_payment"), F.count_distinct("rndrng_npi").alias("provider_count")
+        F.avg(C()).alias("avg_charge"), F.avg(P()).alias("avg_payment"), F.count_distinct("rndrng_npi").alias("provider_count")
     )
     return g.withColumnRenamed("hcpcs_cd", "procedure_code")
 
 
 def dash_concentration_scatter(claims: DataFrame) -> DataFrame:
-    g = claims.groupBy("rndrng_npi").agg(F.sum(B).alias("total_beneficiaries"), F.sum(S).alias("total_services"))
+    g = claims.groupBy("rndrng_npi").agg(F.sum(B()).alias("total_beneficiaries"), F.sum(S()).alias("total_services"))
     return g.withColumnRenamed("rndrng_npi", "provider_id")
 
 
@@ -112,8 +123,8 @@ def histogram(df: DataFrame, value: Column, bins: int = 10) -> DataFrame:
 
 
 def dash_beneficiary_histogram(claims: DataFrame, bins: int = 10) -> DataFrame:
-    return histogram(claims, B, bins)
+    return histogram(claims, B(), bins)
 
 
 def dash_payment_histogram(claims: DataFrame, bins: int = 10) -> DataFrame:
-    return histogram(claims, P, bins)
+    return histogram(claims, P(), bins)

@@ -18,13 +18,13 @@ from carelake.functions.columns import r2_exact as r2d
 from carelake.functions.columns import round_exact_to_long as round_to_long
 from carelake.operators.ranking import percent_rank_column, share_of_total
 
-S = as_exact_count("tot_srvcs")
-B = as_exact_count("tot_benes")
-C = as_exact_money("avg_sbmtd_chrg")
-A = as_exact_money("avg_mdcr_alowd_amt")
-P = as_exact_money("avg_mdcr_pymt_amt")
-NPI = F.col("rndrng_npi")
-CODE = F.col("hcpcs_cd")
+MEASURE_READERS = {
+    "S": (as_exact_count, "tot_srvcs"),
+    "B": (as_exact_count, "tot_benes"),
+    "C": (as_exact_money, "avg_sbmtd_chrg"),
+    "A": (as_exact_money, "avg_mdcr_alowd_amt"),
+    "P": (as_exact_money, "avg_mdcr_pymt_amt"),
+}
 
 # Accuracy tiers on the unrounded paid-to-charge ratio (percent); the last label is the default.
 ACCURACY_TIERS = [(95, "Excellent"), (85, "Good"), (75, "Fair")]
@@ -46,12 +46,11 @@ def _dbl(c: str):
 
 def _measures(claims: DataFrame, *keep: str) -> DataFrame:
     """Project the key columns and the doubles once, so each is cast a single time."""
-    m = {"S": S, "B": B, "C": C, "A": A, "P": P}
-    return claims.select(*keep, *[m[k].alias(k) for k in "SBCAP"])
+    return claims.select(*keep, *[read(c).alias(k) for k, (read, c) in MEASURE_READERS.items()])
 
 
 def provider_service_volume(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(NPI.isNotNull() & F.col("tot_srvcs").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
+    df = _measures(claims.where(F.col("rndrng_npi").isNotNull() & F.col("tot_srvcs").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("rndrng_npi").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
@@ -74,7 +73,7 @@ def provider_service_volume(claims: DataFrame) -> DataFrame:
 
 def provider_revenue_performance(claims: DataFrame) -> DataFrame:
     df = _measures(
-        claims.where(NPI.isNotNull() & F.col("avg_mdcr_pymt_amt").isNotNull()), "rndrng_npi", "hcpcs_cd", "year"
+        claims.where(F.col("rndrng_npi").isNotNull() & F.col("avg_mdcr_pymt_amt").isNotNull()), "rndrng_npi", "hcpcs_cd", "year"
     )
     g = df.groupBy("rndrng_npi").agg(
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
@@ -100,7 +99,7 @@ def provider_revenue_performance(claims: DataFrame) -> DataFrame:
 
 
 def provider_service_analysis(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(NPI.isNotNull() & CODE.isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
+    df = _measures(claims.where(F.col("rndrng_npi").isNotNull() & F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("rndrng_npi", "hcpcs_cd").agg(
         F.count(F.lit(1)).alias("data_points"),
         F.sum("S").alias("sS"),
@@ -126,7 +125,7 @@ def provider_service_analysis(claims: DataFrame) -> DataFrame:
 
 
 def top_procedures_by_volume(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(CODE.isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
+    df = _measures(claims.where(F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("hcpcs_cd").agg(
         F.count_distinct("rndrng_npi").alias("provider_count"),
         F.sum("S").alias("sS"),
@@ -148,7 +147,7 @@ def top_procedures_by_volume(claims: DataFrame) -> DataFrame:
 
 
 def procedure_cost_efficiency(claims: DataFrame) -> DataFrame:
-    df = _measures(claims, "rndrng_npi", "hcpcs_cd").where(CODE.isNotNull() & (F.col("C") > 0))
+    df = _measures(claims, "rndrng_npi", "hcpcs_cd").where(F.col("hcpcs_cd").isNotNull() & (F.col("C") > 0))
     g = df.groupBy("hcpcs_cd").agg(
         F.count_distinct("rndrng_npi").alias("providers_offering_service"),
         F.avg("C").alias("aC"),
@@ -171,7 +170,7 @@ def procedure_cost_efficiency(claims: DataFrame) -> DataFrame:
 
 
 def provider_charge_accuracy(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(NPI.isNotNull()), "rndrng_npi", "year")
+    df = _measures(claims.where(F.col("rndrng_npi").isNotNull()), "rndrng_npi", "year")
     g = df.groupBy("rndrng_npi").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.avg("C").alias("aC"),
@@ -197,7 +196,7 @@ def provider_charge_accuracy(claims: DataFrame) -> DataFrame:
 
 
 def beneficiary_concentration_analysis(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(NPI.isNotNull()), "rndrng_npi", "year")
+    df = _measures(claims.where(F.col("rndrng_npi").isNotNull()), "rndrng_npi", "year")
     g = df.groupBy("rndrng_npi").agg(
         F.sum("S").alias("sS"), F.sum("B").alias("sB"), F.max("year").alias("most_recent_year")
     )
@@ -216,7 +215,7 @@ def beneficiary_concentration_analysis(claims: DataFrame) -> DataFrame:
 
 
 def yoy_provider_trends(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(NPI.isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
+    df = _measures(claims.where(F.col("rndrng_npi").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("rndrng_npi", "year").agg(
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
         F.sum("S").alias("sS"),
@@ -236,7 +235,7 @@ def yoy_provider_trends(claims: DataFrame) -> DataFrame:
 
 
 def yoy_procedure_trends(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(CODE.isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
+    df = _measures(claims.where(F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("hcpcs_cd", "year").agg(
         F.count_distinct("rndrng_npi").alias("providers_offering"),
         F.sum("S").alias("sS"),
@@ -282,7 +281,7 @@ def executive_kpi_summary_public_api(claims: DataFrame) -> DataFrame:
 
 
 def provider_revenue_percentiles(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(NPI.isNotNull()), "rndrng_npi")
+    df = _measures(claims.where(F.col("rndrng_npi").isNotNull()), "rndrng_npi")
     agg = df.groupBy("rndrng_npi").agg(F.sum(F.col("P") * F.col("S")).alias("m"), F.sum("S").alias("sS"))
     share = share_of_total(agg, "m")
     g = percent_rank_column(agg, "m", "revenue_percentile")
@@ -297,7 +296,7 @@ def provider_revenue_percentiles(claims: DataFrame) -> DataFrame:
 
 
 def procedure_volume_percentiles(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(CODE.isNotNull()), "rndrng_npi", "hcpcs_cd")
+    df = _measures(claims.where(F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd")
     agg = df.groupBy("hcpcs_cd").agg(F.sum("S").alias("m"), F.count_distinct("rndrng_npi").alias("provider_count"))
     share = share_of_total(agg, "m")
     g = percent_rank_column(agg, "m", "volume_percentile")

@@ -35,3 +35,15 @@ QUALITY_ALERTS = HISTORY_CTE + """
 SELECT source, job_run_id, job_name, run_at, alert_level, quality_score, records_processed, records_failed
 FROM a WHERE alert_level IS NOT NULL ORDER BY run_at, source, job_run_id
 """
+
+AUDIT_CHANGE_FEED = """
+SELECT 'api' AS source, 'INSERT' AS event_type, job_run_id, "timestamp", records_processed, records_failed,
+  TRY_CAST(quality_score AS DOUBLE) AS quality_score, status
+FROM api_quality_audit
+UNION ALL
+SELECT 'db', 'INSERT', job_run_id, "timestamp", total_records, failed_records, CAST(pass_rate AS DOUBLE),
+  CAST(NULL AS VARCHAR)
+FROM db_quality_audit
+"""
+
+AUDIT_STREAM_ALERTS = QUALITY_ALERTS

@@ -492,3 +492,22 @@ SELECT {_RELOAD_COLS} FROM reloaded
 WHERE {_gate("file_modified_at <= TIMESTAMPTZ '2025-01-01 00:00:00+00'")} AND {_gate("year = 2021")}
 """
 )
+
+# --- catalog, stored results and time travel -----------------------------------------------
+
+KPI_VIEW_CATALOG = """
+SELECT * FROM (VALUES
+  ('beneficiary_concentration_analysis', TRUE), ('data_quality_overview', TRUE),
+  ('executive_kpi_summary_public_api', TRUE), ('procedure_cost_efficiency', TRUE),
+  ('procedure_volume_percentiles', TRUE), ('provider_charge_accuracy', TRUE),
+  ('provider_revenue_percentiles', TRUE), ('provider_revenue_performance', TRUE),
+  ('provider_service_analysis', TRUE), ('provider_service_volume', TRUE), ('staged_data', FALSE),
+  ('top_procedures_by_volume', TRUE), ('yoy_procedure_trends', TRUE), ('yoy_provider_trends', TRUE)
+) AS t(view_name, kpi)
+"""
+
+KPI_RESULT_EXPORT = PROVIDER_REVENUE_PERFORMANCE
+
+CLAIMS_AS_OF = STAGED_CTE + _latest_where("file_modified_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00'") + f"""
+SELECT {_RELOAD_COLS} FROM latest
+"""

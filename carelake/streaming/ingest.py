@@ -34,7 +34,7 @@ def read_landed(
     """
     from carelake.plans.workspace import is_file
 
-    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false").option("recursiveFileLookup", "true")
     if is_file(spark, path):
         path, name = os.path.split(path.rstrip("/"))
         reader = reader.option("pathGlobFilter", name)
