@@ -51,3 +51,38 @@ def merge_changes(
     ``latest_changes`` over all of them.
     """
     return latest_changes(state.unionByName(changes.select(*state.columns)), key, seq)
+
+
+def late_arrivals(changes: DataFrame, key: str = "claim_id", seq: str = "change_seq", arrived: str = "landed_at") -> DataFrame:
+    """Changes that landed after a newer change (higher sequence) of the same key had landed.
+
+    A running maximum of the sequence over each key's changes in arrival order: a change whose
+    sequence is below the maximum already landed arrived late. Redelivered copies count once.
+    """
+    from pyspark.sql.window import Window
+
+    distinct = changes.select(key, seq, arrived).dropDuplicates([key, seq])
+    w = Window.partitionBy(key).orderBy(arrived, seq).rowsBetween(Window.unboundedPreceding, -1)
+    return distinct.withColumn("_seen", F.max(seq).over(w)).where(F.col(seq) < F.col("_seen")).drop("_seen")
+
+
+def late_arrival_report(changes: DataFrame, key: str = "claim_id", seq: str = "change_seq", arrived: str = "landed_at") -> DataFrame:
+    """Per arrival month: changes landed, how many arrived after a newer change of the same
+    key, and the share of late ones."""
+    from carelake.functions.columns import utc_text
+
+    month = utc_text(arrived, changes.sparkSession, "yyyy-MM")
+    distinct = changes.select(key, seq, arrived).dropDuplicates([key, seq])
+    late = late_arrivals(changes, key, seq, arrived).select(key, seq, F.lit(1).alias("_late"))
+    tagged = distinct.join(late, [key, seq], "left")
+    g = tagged.groupBy(month.alias("arrival_month")).agg(
+        F.count(F.lit(1)).alias("changes"), F.count("_late").alias("late_changes")
+    )
+    from carelake.functions.columns import r2
+
+    return g.select(
+        "arrival_month",
+        "changes",
+        "late_changes",
+        r2(F.lit(100.0) * F.col("late_changes") / F.col("changes")).alias("late_pct"),
+    ).orderBy("arrival_month")

@@ -241,3 +241,18 @@ def null_count(df: DataFrame) -> Column:
 def passthrough_check(df: DataFrame, flag: str = "quality_check") -> DataFrame:
     """The database check: a constant true flag, so every row passes."""
     return df.withColumn(flag, F.lit(True))
+
+
+def record_id_collisions(staged: DataFrame, key_parts: Sequence[str] = ("rndrng_npi", "hcpcs_cd", "place_of_srvc", "year")) -> DataFrame:
+    """Record ids shared by rows whose key parts differ: the business-key hash skips NULL parts
+    with their separator, so (a, NULL, b) and (a, b, NULL) get one id and would overwrite each
+    other in an upsert. One row per such id with its rows and distinct key combinations."""
+    parts = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in key_parts])
+    per_key = staged.groupBy("record_id", parts.alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        per_key.groupBy("record_id")
+        .agg(F.count(F.lit(1)).alias("key_variants"), F.sum("_n").alias("rows"))
+        .where(F.col("key_variants") > 1)
+        .select("record_id", F.col("key_variants").cast("bigint"), F.col("rows").cast("bigint"))
+        .orderBy(F.desc("rows"), "record_id")
+    )

@@ -118,3 +118,36 @@ __all__ = [
     "with_path_year",
     "with_row_hash",
 ]
+
+
+def project_columns(
+    df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (), renames: dict[str, str] | None = None
+) -> DataFrame:
+    """Select ``keep`` (all when None), drop helper columns, then rename (old -> new)."""
+    out = df.select(*keep) if keep is not None else df
+    out = out.drop(*drop)
+    return out.withColumnsRenamed(renames) if renames else out
+
+
+def typed_measures(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns to declared types in one projection; text that does not fit is NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows where every listed column is present."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def register_sql_functions(spark) -> None:
+    """SQL function ``extract_year(path)``: the data year in a raw file path, for SQL users.
+
+    It is a SQL-bodied function, so queries that call it stay inside the JVM.
+    """
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION extract_year(path STRING) RETURNS INT "
+        "RETURN TRY_CAST(NULLIF(regexp_extract(path, 'year=([0-9]{4})', 1), '') AS INT)"
+    )

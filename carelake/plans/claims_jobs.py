@@ -185,3 +185,10 @@ def dash_beneficiary_histogram(spark: SparkSession, root: str, bins: int = 10) -
 
 def dash_payment_histogram(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
     return dashboard.dash_payment_histogram(claims(spark, root), bins)
+
+
+def record_id_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Record ids that several different key combinations hash to (NULL parts are skipped)."""
+    from carelake.operators.quality import record_id_collisions as collisions
+
+    return collisions(staged_claims(spark, root))

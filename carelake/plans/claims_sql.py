@@ -511,3 +511,14 @@ KPI_RESULT_EXPORT = PROVIDER_REVENUE_PERFORMANCE
 CLAIMS_AS_OF = STAGED_CTE + _latest_where("file_modified_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00'") + f"""
 SELECT {_RELOAD_COLS} FROM latest
 """
+
+RECORD_ID_COLLISIONS = STAGED_CTE + """
+, k AS (
+  SELECT record_id, coalesce(rndrng_npi, chr(0)) || chr(1) || coalesce(hcpcs_cd, chr(0)) || chr(1)
+      || coalesce(place_of_srvc, chr(0)) || chr(1) || coalesce(CAST(year AS VARCHAR), chr(0)) AS parts,
+    count(*) AS n
+  FROM keyed GROUP BY ALL
+)
+SELECT record_id, count(*) AS key_variants, CAST(sum(n) AS BIGINT) AS rows FROM k
+GROUP BY record_id HAVING count(*) > 1 ORDER BY rows DESC, record_id
+"""

@@ -281,3 +281,10 @@ def change_stream_current(spark: SparkSession, landed: str, state_path: str, che
         merge_latest(batch.sparkSession, batch, state_path, os.path.join(scratch_root, f"{batch_id}-{uuid.uuid4().hex}"))
 
     merge_stream(read_landed(spark, landed, DB_CHANGES_SCHEMA, fmt), merge_batch, checkpoint)
+
+
+def late_change_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival month, how many change records landed after a newer change of their claim."""
+    from carelake.operators.merge import late_arrival_report
+
+    return late_arrival_report(changes(spark, root))

@@ -60,3 +60,18 @@ DB_APPLY_CHANGES = _apply()
 DB_INCREMENTAL_LOAD = _apply("landed_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'")
 
 DB_LANDING_WRITE = f"SELECT {_CHANGE_COLS} FROM db_claim_changes"
+
+LATE_CHANGE_ARRIVALS = """
+WITH d AS (
+  SELECT DISTINCT ON (claim_id, change_seq) claim_id, change_seq, landed_at FROM db_claim_changes
+), s AS (
+  SELECT *, max(change_seq) OVER (PARTITION BY claim_id ORDER BY landed_at, change_seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM d
+)
+SELECT strftime(timezone('UTC', landed_at), '%Y-%m') AS arrival_month, count(*) AS changes,
+  count(*) FILTER (WHERE change_seq < seen) AS late_changes,
+  sign(100.0 * count(*) FILTER (WHERE change_seq < seen) / count(*))
+    * floor(abs(100.0 * count(*) FILTER (WHERE change_seq < seen) / count(*)) * 100 + 0.5) / 100 AS late_pct
+FROM s GROUP BY ALL ORDER BY arrival_month
+"""

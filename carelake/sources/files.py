@@ -75,3 +75,8 @@ def multi_format_scan(spark: SparkSession, path: str, fmt: str, schema: T.Struct
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """A table or view registered in the session catalog (the curated table, a KPI view)."""
+    return spark.table(name)

@@ -119,16 +119,18 @@ def test_upsert_replaces_matches_and_keeps_the_rest(spark):
     assert again == got
 
 
-def test_percent_rank_nulls_last_and_ties(spark):
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_percent_rank_nulls_last_and_ties(spark, limit):
     groups = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 3.0), ("d", None)], "g string, m double")
-    got = {r["g"]: r["pr"] for r in percent_rank_column(groups, "m", "pr").collect()}
+    got = {r["g"]: r["pr"] for r in percent_rank_column(groups, "m", "pr", max_single_task=limit).collect()}
     assert got["a"] == 0.0 and got["b"] == 0.0 and got["d"] == 1.0
     assert abs(got["c"] - 2 / 3) < 1e-12
 
 
-def test_percent_rank_single_group_is_zero(spark):
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_percent_rank_single_group_is_zero(spark, limit):
     groups = spark.createDataFrame([("a", 5.0)], "g string, m double")
-    assert percent_rank_column(groups, "m", "pr").first()["pr"] == 0.0
+    assert percent_rank_column(groups, "m", "pr", max_single_task=limit).first()["pr"] == 0.0
 
 
 def test_bucketed_percent_rank_equals_window_rank(spark):
@@ -136,7 +138,7 @@ def test_bucketed_percent_rank_equals_window_rank(spark):
 
     # many groups with repeated values, so ranks cross bucket edges
     groups = spark.range(5000).select(F.col("id").alias("g"), (F.col("id") % 797).cast("double").alias("m"))
-    got = percent_rank_column(groups, "m", "pr", buckets=16)
+    got = percent_rank_column(groups, "m", "pr", buckets=16, max_single_task=0)
     ref = groups.withColumn("ref", F.percent_rank().over(Window.orderBy(F.asc_nulls_last("m"))))
     diff = got.join(ref, "g").where(F.abs(F.col("pr") - F.col("ref")) > 1e-12).count()
     assert diff == 0

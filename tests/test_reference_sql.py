@@ -88,6 +88,8 @@ REPORTS = [
     (report_jobs.order_customer_retention, report_sql.ORDER_CUSTOMER_RETENTION),
     (report_jobs.api_pages_to_raw, report_sql.API_PAGES_TO_RAW),
     (report_jobs.json_records_schema_inference, report_sql.JSON_RECORDS_SCHEMA_INFERENCE),
+    (claims_jobs.record_id_collisions, claims_sql.RECORD_ID_COLLISIONS),
+    (db_changes.late_change_arrivals, db_sql.LATE_CHANGE_ARRIVALS),
 ]
 
 
