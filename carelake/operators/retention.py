@@ -1,38 +1,54 @@
 """Retention and churn boards: who is active in a period, retained into the next, churned, new.
 
-Activity is first reduced to distinct (entity, period) pairs (a partial aggregate), then
-each pair is tagged with whether the entity is also active in the previous and the next
-period through one self-join on (entity, period ± 1) — an equi-join on the pair key, so it
-shuffles by entity and never emits pairs within a group.
+Activity is reduced to distinct (entity, period) pairs, then one window per entity, ordered
+by period, tells for each pair whether the entity's previous and next active periods are
+adjacent. That is one shuffle by entity; an entity's window holds one row per active period,
+so a big entity costs no more than a small one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from carelake.functions.columns import r2
 
 
 def retention_board(activity: DataFrame, entity: str, period: str, prefix: str) -> DataFrame:
     """Per period below the last: active, retained into period + 1, churned, new in period + 1."""
-    active = activity.select(entity, period).where(F.col(entity).isNotNull() & F.col(period).isNotNull()).distinct()
-    nxt = active.select(entity, (F.col(period) - 1).alias(period), F.lit(True).alias("_in_next"))
-    prev = active.select(entity, (F.col(period) + 1).alias(period), F.lit(True).alias("_in_prev"))
-    tagged = active.join(nxt, [entity, period], "left").join(prev, [entity, period], "left")
-    per = tagged.groupBy(period).agg(
+    active = (
+        activity.select(entity, period)
+        .where(F.col(entity).isNotNull() & F.col(period).isNotNull())
+        .distinct()
+    )
+    w = Window.partitionBy(entity).orderBy(period)
+    tagged = active.select(
+        F.col(period).alias("p"),
+        (F.lead(period).over(w) == F.col(period) + 1).alias("_kept"),
+        F.coalesce(F.lag(period).over(w) != F.col(period) - 1, F.lit(True)).alias("_new"),
+    )
+    per = tagged.groupBy("p").agg(
         F.count(F.lit(1)).alias("active"),
-        F.count_if(F.col("_in_next")).alias("retained"),
-        F.count_if(F.col("_in_prev").isNull()).alias("new_here"),
+        F.count_if(F.col("_kept")).alias("retained"),
+        F.count_if(F.col("_new")).alias("new_here"),
     )
-    last = per.agg(F.max(period)).scalar()
-    nxt_new = per.select((F.col(period) - 1).alias(period), F.col("new_here").alias("new_next"))
-    board = per.where(F.col(period) < last).join(nxt_new, period, "left")
+    # per holds one row per period, so the look-ahead to the next period is a tiny window.
+    nxt = Window.orderBy("p")
+    board = per.select(
+        "p",
+        "active",
+        "retained",
+        F.lead("p").over(nxt).alias("_next_p"),
+        F.lead("new_here").over(nxt).alias("_next_new"),
+        F.max("p").over(Window.partitionBy()).alias("_last"),
+    ).where(F.col("p") < F.col("_last"))
+    new_next = F.when(F.col("_next_p") == F.col("p") + 1, F.col("_next_new")).otherwise(F.lit(0))
     return board.select(
-        F.col(period).cast("int").alias("year"),
+        F.col("p").cast("int").alias("year"),
         F.col("active").alias(f"active_{prefix}"),
         F.col("retained"),
         (F.col("active") - F.col("retained")).alias("churned"),
-        F.coalesce("new_next", F.lit(0)).cast("bigint").alias("new_next_year"),
+        new_next.cast("bigint").alias("new_next_year"),
         r2(F.lit(100.0) * F.col("retained") / F.col("active")).alias("retention_pct"),
     ).orderBy("year")
