@@ -11,23 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import as_double
+from carelake.functions.columns import as_double, as_exact_count, as_exact_money
+
+# Sums and means are taken over exact decimals and converted to double once, so the
+# unrounded values do not depend on summation order (or on the engine that computes them).
 
 
 def S() -> Column:
-    return as_double("tot_srvcs")
+    return as_exact_count("tot_srvcs")
 
 
 def B() -> Column:
-    return as_double("tot_benes")
+    return as_exact_count("tot_benes")
 
 
 def C() -> Column:
-    return as_double("avg_sbmtd_chrg")
+    return as_exact_money("avg_sbmtd_chrg")
 
 
 def P() -> Column:
-    return as_double("avg_mdcr_pymt_amt")
+    return as_exact_money("avg_mdcr_pymt_amt")
+
+
+def total(c: Column) -> Column:
+    """Exact sum as double; NULL when there is no value."""
+    return F.sum(c).cast("double")
+
+
+def mean(c: Column) -> Column:
+    """Exact sum as double divided by the count of values; NULL when there is no value."""
+    return F.try_divide(F.sum(c).cast("double"), F.nullif(F.count(c), F.lit(0)))
 
 
 def top_k(df: DataFrame, by: str, measure: Column, name: str, k: int | None = 20, out_key: str | None = None) -> DataFrame:
@@ -41,38 +54,38 @@ def top_k(df: DataFrame, by: str, measure: Column, name: str, k: int | None = 20
 def dash_cards(claims: DataFrame) -> DataFrame:
     """One row of card values: totals, distinct counts and plain (unweighted) payment and charge sums."""
     return claims.agg(
-        F.sum(S()).alias("total_services"),
+        total(S()).alias("total_services"),
         F.count_distinct("rndrng_npi").alias("unique_providers"),
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
-        F.avg(P()).alias("avg_payment"),
-        F.sum(P()).alias("sum_avg_payment"),
-        F.sum(B()).alias("total_beneficiaries"),
-        F.sum(C()).alias("sum_avg_charge"),
+        mean(P()).alias("avg_payment"),
+        total(P()).alias("sum_avg_payment"),
+        total(B()).alias("total_beneficiaries"),
+        total(C()).alias("sum_avg_charge"),
     )
 
 
 def dash_top_providers_by_services(claims: DataFrame, k: int | None = 20) -> DataFrame:
-    return top_k(claims, "rndrng_npi", F.sum(S()), "total_services", k, "provider_id")
+    return top_k(claims, "rndrng_npi", total(S()), "total_services", k, "provider_id")
 
 
 def dash_top_procedures(claims: DataFrame, k: int | None = 20) -> DataFrame:
-    return top_k(claims, "hcpcs_cd", F.sum(S()), "total_services", k, "procedure_code")
+    return top_k(claims, "hcpcs_cd", total(S()), "total_services", k, "procedure_code")
 
 
 def dash_top_providers_by_avg_payment(claims: DataFrame, k: int | None = 20) -> DataFrame:
-    return top_k(claims, "rndrng_npi", F.avg(P()), "avg_payment", k, "provider_id")
+    return top_k(claims, "rndrng_npi", mean(P()), "avg_payment", k, "provider_id")
 
 
 def dash_top_providers_by_payment_sum(claims: DataFrame, k: int | None = 20) -> DataFrame:
-    return top_k(claims, "rndrng_npi", F.sum(P()), "sum_avg_payment", k, "provider_id")
+    return top_k(claims, "rndrng_npi", total(P()), "sum_avg_payment", k, "provider_id")
 
 
 def dash_provider_procedure_table(claims: DataFrame) -> DataFrame:
     g = claims.groupBy("rndrng_npi", "hcpcs_cd").agg(
-        F.sum(S()).alias("total_services"),
-        F.sum(B()).alias("total_beneficiaries"),
-        F.avg(C()).alias("avg_charge"),
-        F.avg(P()).alias("avg_payment"),
+        total(S()).alias("total_services"),
+        total(B()).alias("total_beneficiaries"),
+        mean(C()).alias("avg_charge"),
+        mean(P()).alias("avg_payment"),
     )
     return g.select(
         F.col("rndrng_npi").alias("provider_id"),
@@ -86,13 +99,13 @@ def dash_provider_procedure_table(claims: DataFrame) -> DataFrame:
 
 def dash_cost_scatter(claims: DataFrame) -> DataFrame:
     g = claims.groupBy("hcpcs_cd").agg(
-        F.avg(C()).alias("avg_charge"), F.avg(P()).alias("avg_payment"), F.count_distinct("rndrng_npi").alias("provider_count")
+        mean(C()).alias("avg_charge"), mean(P()).alias("avg_payment"), F.count_distinct("rndrng_npi").alias("provider_count")
     )
     return g.withColumnRenamed("hcpcs_cd", "procedure_code")
 
 
 def dash_concentration_scatter(claims: DataFrame) -> DataFrame:
-    g = claims.groupBy("rndrng_npi").agg(F.sum(B()).alias("total_beneficiaries"), F.sum(S()).alias("total_services"))
+    g = claims.groupBy("rndrng_npi").agg(total(B()).alias("total_beneficiaries"), total(S()).alias("total_services"))
     return g.withColumnRenamed("rndrng_npi", "provider_id")
 
 
@@ -123,8 +136,8 @@ def histogram(df: DataFrame, value: Column, bins: int = 10) -> DataFrame:
 
 
 def dash_beneficiary_histogram(claims: DataFrame, bins: int = 10) -> DataFrame:
-    return histogram(claims, B(), bins)
+    return histogram(claims, as_double("tot_benes"), bins)
 
 
 def dash_payment_histogram(claims: DataFrame, bins: int = 10) -> DataFrame:
-    return histogram(claims, P(), bins)
+    return histogram(claims, as_double("avg_mdcr_pymt_amt"), bins)

@@ -209,44 +209,44 @@ FROM claims GROUP BY year ORDER BY year DESC NULLS LAST
 # --- dashboards --------------------------------------------------------------------------
 
 DASH_CARDS = CLAIMS_CTE + """
-SELECT sum(dS) AS total_services, count(DISTINCT npi) AS unique_providers, count(DISTINCT code) AS unique_procedures,
-  avg(dP) AS avg_payment, sum(dP) AS sum_avg_payment, sum(dB) AS total_beneficiaries, sum(dC) AS sum_avg_charge
+SELECT CAST(sum(S) AS DOUBLE) AS total_services, count(DISTINCT npi) AS unique_providers, count(DISTINCT code) AS unique_procedures,
+  (CAST(sum(P) AS DOUBLE) / nullif(count(P), 0)) AS avg_payment, CAST(sum(P) AS DOUBLE) AS sum_avg_payment, CAST(sum(B) AS DOUBLE) AS total_beneficiaries, CAST(sum(C) AS DOUBLE) AS sum_avg_charge
 FROM claims
 """
 
 DASH_TOP_PROVIDERS_BY_SERVICES = CLAIMS_CTE + """
-SELECT npi AS provider_id, sum(dS) AS total_services FROM claims GROUP BY npi
+SELECT npi AS provider_id, CAST(sum(S) AS DOUBLE) AS total_services FROM claims GROUP BY npi
 ORDER BY total_services DESC NULLS LAST, provider_id ASC NULLS LAST LIMIT 20
 """
 
 DASH_TOP_PROCEDURES = CLAIMS_CTE + """
-SELECT code AS procedure_code, sum(dS) AS total_services FROM claims GROUP BY code
+SELECT code AS procedure_code, CAST(sum(S) AS DOUBLE) AS total_services FROM claims GROUP BY code
 ORDER BY total_services DESC NULLS LAST, procedure_code ASC NULLS LAST LIMIT 20
 """
 
 DASH_TOP_PROVIDERS_BY_AVG_PAYMENT = CLAIMS_CTE + """
-SELECT npi AS provider_id, avg(dP) AS avg_payment FROM claims GROUP BY npi
+SELECT npi AS provider_id, (CAST(sum(P) AS DOUBLE) / nullif(count(P), 0)) AS avg_payment FROM claims GROUP BY npi
 ORDER BY avg_payment DESC NULLS LAST, provider_id ASC NULLS LAST LIMIT 20
 """
 
 DASH_TOP_PROVIDERS_BY_PAYMENT_SUM = CLAIMS_CTE + """
-SELECT npi AS provider_id, sum(dP) AS sum_avg_payment FROM claims GROUP BY npi
+SELECT npi AS provider_id, CAST(sum(P) AS DOUBLE) AS sum_avg_payment FROM claims GROUP BY npi
 ORDER BY sum_avg_payment DESC NULLS LAST, provider_id ASC NULLS LAST LIMIT 20
 """
 
 DASH_PROVIDER_PROCEDURE_TABLE = CLAIMS_CTE + """
-SELECT npi AS provider_id, code AS procedure_code, sum(dS) AS total_services, sum(dB) AS total_beneficiaries,
-  avg(dC) AS avg_charge, avg(dP) AS avg_payment
+SELECT npi AS provider_id, code AS procedure_code, CAST(sum(S) AS DOUBLE) AS total_services, CAST(sum(B) AS DOUBLE) AS total_beneficiaries,
+  (CAST(sum(C) AS DOUBLE) / nullif(count(C), 0)) AS avg_charge, (CAST(sum(P) AS DOUBLE) / nullif(count(P), 0)) AS avg_payment
 FROM claims GROUP BY npi, code ORDER BY total_services DESC NULLS LAST, provider_id, procedure_code
 """
 
 DASH_COST_SCATTER = CLAIMS_CTE + """
-SELECT code AS procedure_code, avg(dC) AS avg_charge, avg(dP) AS avg_payment, count(DISTINCT npi) AS provider_count
+SELECT code AS procedure_code, (CAST(sum(C) AS DOUBLE) / nullif(count(C), 0)) AS avg_charge, (CAST(sum(P) AS DOUBLE) / nullif(count(P), 0)) AS avg_payment, count(DISTINCT npi) AS provider_count
 FROM claims GROUP BY code
 """
 
 DASH_CONCENTRATION_SCATTER = CLAIMS_CTE + """
-SELECT npi AS provider_id, sum(dB) AS total_beneficiaries, sum(dS) AS total_services FROM claims GROUP BY npi
+SELECT npi AS provider_id, CAST(sum(B) AS DOUBLE) AS total_beneficiaries, CAST(sum(S) AS DOUBLE) AS total_services FROM claims GROUP BY npi
 """
 
 
@@ -261,8 +261,8 @@ b AS (
 ),
 bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(10))
 SELECT bins.bin AS bin,
-  s.lo + bins.bin * (s.hi - s.lo) / 10 AS bin_start,
-  s.lo + (bins.bin + 1) * (s.hi - s.lo) / 10 AS bin_end,
+  s.lo + bins.bin * ((s.hi - s.lo) / 10) AS bin_start,
+  s.lo + (bins.bin + 1) * ((s.hi - s.lo) / 10) AS bin_end,
   (SELECT count(*) FROM b WHERE b.bin = bins.bin) AS row_count
 FROM bins, s WHERE s.n > 0 ORDER BY bin
 """

@@ -17,7 +17,6 @@ from carelake.plans import api_claims, catalog_jobs, claims_jobs, db_changes
 from carelake.plans.tables import read_curated
 from carelake.plans.workspace import new_run_dir
 from carelake.schema import CLAIM_BUSINESS_COLUMNS, STAGED_CLAIMS_SCHEMA
-from carelake.sinks.files import landing_write
 from carelake.sources.files import read_table
 
 T1 = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
@@ -157,3 +156,10 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, small):
 def test_dedup_limits_rows_before_the_shuffle(spark, small):
     plan = _plan(claims_jobs.latest_claims(spark, small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_daily_load_fills_both_curated_tables(spark, small):
+    got = {r["target"]: r["rows"] for r in catalog_jobs.daily_claims_load(spark, small).collect()}
+    assert set(got) == {"public_api_providers", "rds_postgres_curated"}
+    assert got["rds_postgres_curated"] == db_changes.db_changes_load(spark, small).count()
+    assert got["public_api_providers"] > 0
