@@ -53,6 +53,29 @@ def merge_changes(
     return latest_changes(state.unionByName(changes.select(*state.columns)), key, seq)
 
 
+def change_history(
+    changes: DataFrame, key: str = "claim_id", seq: str = "change_seq", at: str = "commit_ts", op: str = "op"
+) -> DataFrame:
+    """Every version of every key with its validity interval, in sequence order.
+
+    valid_from is the change's commit time and valid_to the next change's (NULL for the
+    current version); is_current marks the last version and is_deleted a delete. Copies of
+    one change (same key and sequence) count once. One window per key, over its changes only.
+    """
+    from pyspark.sql.window import Window
+
+    distinct = changes.dropDuplicates([key, seq])
+    w = Window.partitionBy(key).orderBy(seq)
+    nxt = F.lead(at).over(w)
+    return distinct.select(
+        "*",
+        F.col(at).alias("valid_from"),
+        nxt.alias("valid_to"),
+        F.lead(seq).over(w).isNull().alias("is_current"),
+        F.coalesce(F.col(op) == "D", F.lit(False)).alias("is_deleted"),
+    )
+
+
 def late_arrivals(changes: DataFrame, key: str = "claim_id", seq: str = "change_seq", arrived: str = "landed_at") -> DataFrame:
     """Changes that landed after a newer change (higher sequence) of the same key had landed.
 

@@ -283,6 +283,28 @@ def change_stream_current(spark: SparkSession, landed: str, state_path: str, che
     merge_stream(read_landed(spark, landed, DB_CHANGES_SCHEMA, fmt), merge_batch, checkpoint)
 
 
+HISTORY_COLUMNS = [
+    "claim_id",
+    "change_seq",
+    "op",
+    "claim_status",
+    "billed_amt",
+    "allowed_amt",
+    "paid_amt",
+    "valid_from",
+    "valid_to",
+    "is_current",
+    "is_deleted",
+]
+
+
+def claims_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every claim with the interval it was valid, from the change records."""
+    from carelake.operators.merge import change_history
+
+    return change_history(changes(spark, root)).select(*HISTORY_COLUMNS)
+
+
 def late_change_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival month, how many change records landed after a newer change of their claim."""
     from carelake.operators.merge import late_arrival_report

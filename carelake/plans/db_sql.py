@@ -61,6 +61,16 @@ DB_INCREMENTAL_LOAD = _apply("landed_at <= TIMESTAMPTZ '2026-06-01 00:00:00+00'"
 
 DB_LANDING_WRITE = f"SELECT {_CHANGE_COLS} FROM db_claim_changes"
 
+CLAIMS_CHANGE_HISTORY = """
+WITH d AS (SELECT DISTINCT ON (claim_id, change_seq) * FROM db_claim_changes)
+SELECT claim_id, change_seq, op, claim_status, billed_amt, allowed_amt, paid_amt,
+  commit_ts AS valid_from,
+  lead(commit_ts) OVER (PARTITION BY claim_id ORDER BY change_seq) AS valid_to,
+  lead(change_seq) OVER (PARTITION BY claim_id ORDER BY change_seq) IS NULL AS is_current,
+  coalesce(op = 'D', FALSE) AS is_deleted
+FROM d
+"""
+
 LATE_CHANGE_ARRIVALS = """
 WITH d AS (
   SELECT DISTINCT ON (claim_id, change_seq) claim_id, change_seq, landed_at FROM db_claim_changes

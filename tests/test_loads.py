@@ -153,6 +153,18 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, small):
     assert "ReadSchema: struct<Rndrng_NPI:string,HCPCS_Cd:string,Tot_Benes:string,Tot_Srvcs:string,source_file:string>" in plan
 
 
+def test_year_filter_prunes_curated_partitions(spark, small):
+    from carelake.operators import kpis
+
+    zones = api_claims.ApiZones(new_run_dir(spark, "test_pruning"))
+    api_claims.load(read_table(spark, small, "provider_claims"), zones, "run", T1)
+    curated = read_curated(spark, zones.curated, STAGED_CLAIMS_SCHEMA).where(F.col("year") == 2020)
+    plan = _plan(kpis.provider_revenue_performance(curated))
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    years = {r["most_recent_year"] for r in kpis.provider_revenue_performance(curated).collect()}
+    assert years == {2020}
+
+
 def test_dedup_limits_rows_before_the_shuffle(spark, small):
     plan = _plan(claims_jobs.latest_claims(spark, small))
     assert "WindowGroupLimit" in plan and "Partial" in plan

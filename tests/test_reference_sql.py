@@ -90,6 +90,7 @@ REPORTS = [
     (report_jobs.json_records_schema_inference, report_sql.JSON_RECORDS_SCHEMA_INFERENCE),
     (claims_jobs.record_id_collisions, claims_sql.RECORD_ID_COLLISIONS),
     (db_changes.late_change_arrivals, db_sql.LATE_CHANGE_ARRIVALS),
+    (db_changes.claims_change_history, db_sql.CLAIMS_CHANGE_HISTORY),
 ]
 
 
