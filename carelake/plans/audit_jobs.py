@@ -29,6 +29,21 @@ def audit_retention(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_N
     return audit.audit_retention(audit.audit_history(api, db), now).orderBy("run_at", "source", "job_run_id")
 
 
+def purge_expired(spark: SparkSession, audit_zone: str, now: dt.datetime, scratch: str) -> int:
+    """Remove items whose ``ttl_timestamp`` (epoch seconds) is at or before ``now`` from an
+    audit zone partitioned by execution date; items without an expiry stay. The kept items
+    are written to ``scratch`` first and then replace the zone, so the rewrite never reads
+    the path it overwrites. Returns the number of items kept."""
+    from pyspark.sql import functions as F
+
+    items = spark.read.parquet(audit_zone)
+    kept = items.where(F.col("ttl_timestamp").isNull() | (F.col("ttl_timestamp") > F.lit(int(now.timestamp()))))
+    kept.write.mode("errorifexists").partitionBy("execution_date").parquet(scratch)
+    staged = spark.read.schema(items.schema).parquet(scratch).select(*items.columns)
+    staged.write.mode("overwrite").partitionBy("execution_date").parquet(audit_zone)
+    return spark.read.parquet(audit_zone).count()
+
+
 def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Warnings and failures from both audit logs."""
     api, db = audit_logs(spark, root)

@@ -153,6 +153,20 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, small):
     assert "ReadSchema: struct<Rndrng_NPI:string,HCPCS_Cd:string,Tot_Benes:string,Tot_Srvcs:string,source_file:string>" in plan
 
 
+def test_purge_removes_only_expired_audit_items(spark, small):
+    from carelake.plans import audit_jobs
+
+    run = new_run_dir(spark, "test_purge")
+    zones = db_changes.DbZones(run)
+    src = os.path.join(small, "db_claim_changes.parquet")
+    db_changes.load(spark, src, zones, "run-1", T1)
+    db_changes.load(spark, src, zones, "run-2", T1 + dt.timedelta(days=30))
+    assert spark.read.parquet(zones.audit).count() == 2
+    kept = audit_jobs.purge_expired(spark, zones.audit, T1 + dt.timedelta(days=100), os.path.join(run, "purge"))
+    assert kept == 1
+    assert [r["job_run_id"] for r in spark.read.parquet(zones.audit).collect()] == ["run-2"]
+
+
 def test_year_filter_prunes_curated_partitions(spark, small):
     from carelake.operators import kpis
 
