@@ -103,8 +103,7 @@ def curate(passed: DataFrame, zones: DbZones, ties: str = "one") -> None:
     deduped = dedup_latest(
         passed, ["record_id"], [F.desc("ingestion_timestamp")], ties=ties, tiebreak=[F.asc("change_seq")]
     )
-    kept = create_or_upsert(spark, deduped, zones.curated, ["record_id"], CURATED_DB_SCHEMA, zones.scratch())
-    after = read_curated(spark, zones.curated, CURATED_DB_SCHEMA).count()
+    kept, after = create_or_upsert(spark, deduped, zones.curated, ["record_id"], CURATED_DB_SCHEMA, zones.scratch())
     report_load(passed.count(), kept, after, "rds_postgres_curated")
 
 
