@@ -179,3 +179,20 @@ SELECT k AS field_name,
   (SELECT count(*) FROM recs) AS total_records
 FROM t GROUP BY k ORDER BY field_name
 """
+
+CLAIMS_KEY_SKEW = """
+WITH pairs AS (
+  SELECT 'rndrng_npi' AS key_column, nullif(Rndrng_NPI, '') AS key_value FROM provider_claims
+  UNION ALL
+  SELECT 'hcpcs_cd', nullif(HCPCS_Cd, '') FROM provider_claims
+), c AS (
+  SELECT key_column, key_value, count(*) AS rows FROM pairs GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY key_column ORDER BY rows DESC, key_value ASC NULLS LAST) AS rank FROM c
+)
+SELECT key_column, key_value, rows,
+  sign(100.0 * rows / (SELECT count(*) FROM provider_claims))
+    * floor(abs(100.0 * rows / (SELECT count(*) FROM provider_claims)) * 100 + 0.5) / 100 AS share_pct,
+  CAST(rank AS INTEGER) AS rank
+FROM r WHERE rank <= 20 ORDER BY key_column, rank
+"""

@@ -91,6 +91,7 @@ REPORTS = [
     (claims_jobs.record_id_collisions, claims_sql.RECORD_ID_COLLISIONS),
     (db_changes.late_change_arrivals, db_sql.LATE_CHANGE_ARRIVALS),
     (db_changes.claims_change_history, db_sql.CLAIMS_CHANGE_HISTORY),
+    (report_jobs.claims_key_skew, report_sql.CLAIMS_KEY_SKEW),
 ]
 
 
