@@ -259,12 +259,18 @@ def db_landing_write(spark: SparkSession, root: str, fmt: str = "csv", compressi
 
 
 def change_stream_ingest(
-    spark: SparkSession, landed: str, staged: str, checkpoint: str, mode: str = "both", fmt: str = "parquet"
+    spark: SparkSession,
+    landed: str,
+    staged: str,
+    checkpoint: str,
+    mode: str = "both",
+    fmt: str = "parquet",
+    max_files: int | None = None,
 ) -> None:
     """Stage landed change files incrementally: 'full-load' rows (no op), 'cdc' rows, or both."""
     if mode not in ("full-load", "cdc", "both"):
         raise ValueError("mode must be 'full-load', 'cdc' or 'both'")
-    stream = read_landed(spark, landed, DB_CHANGES_SCHEMA, fmt)
+    stream = read_landed(spark, landed, DB_CHANGES_SCHEMA, fmt, max_files_per_trigger=max_files)
     if mode == "full-load":
         stream = stream.where(F.col("op").isNull())
     elif mode == "cdc":

@@ -94,7 +94,7 @@ def stream_stage_changes(
     spark: SparkSession, landed: str, staged: str, checkpoint: str, mode: str = "both", max_files: int | None = None
 ) -> None:
     """Stage landed database change files ('full-load', 'cdc' or 'both' rows)."""
-    db_changes.change_stream_ingest(spark, landed, staged, checkpoint, mode)
+    db_changes.change_stream_ingest(spark, landed, staged, checkpoint, mode, max_files=max_files)
 
 
 def stream_current_claims(spark: SparkSession, landed: str, state: str, checkpoint: str) -> None:
