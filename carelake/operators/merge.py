@@ -82,11 +82,15 @@ def late_arrivals(changes: DataFrame, key: str = "claim_id", seq: str = "change_
     A running maximum of the sequence over each key's changes in arrival order: a change whose
     sequence is below the maximum already landed arrived late. Redelivered copies count once.
     """
+    return _with_late_flag(changes, key, seq, arrived).where("_late").drop("_late")
+
+
+def _with_late_flag(changes: DataFrame, key: str, seq: str, arrived: str) -> DataFrame:
     from pyspark.sql.window import Window
 
     distinct = changes.select(key, seq, arrived).dropDuplicates([key, seq])
     w = Window.partitionBy(key).orderBy(arrived, seq).rowsBetween(Window.unboundedPreceding, -1)
-    return distinct.withColumn("_seen", F.max(seq).over(w)).where(F.col(seq) < F.col("_seen")).drop("_seen")
+    return distinct.withColumn("_late", F.coalesce(F.col(seq) < F.max(seq).over(w), F.lit(False)))
 
 
 def late_arrival_report(changes: DataFrame, key: str = "claim_id", seq: str = "change_seq", arrived: str = "landed_at") -> DataFrame:
@@ -95,11 +99,9 @@ def late_arrival_report(changes: DataFrame, key: str = "claim_id", seq: str = "c
     from carelake.functions.columns import utc_text
 
     month = utc_text(arrived, changes.sparkSession, "yyyy-MM")
-    distinct = changes.select(key, seq, arrived).dropDuplicates([key, seq])
-    late = late_arrivals(changes, key, seq, arrived).select(key, seq, F.lit(1).alias("_late"))
-    tagged = distinct.join(late, [key, seq], "left")
+    tagged = _with_late_flag(changes, key, seq, arrived)
     g = tagged.groupBy(month.alias("arrival_month")).agg(
-        F.count(F.lit(1)).alias("changes"), F.count("_late").alias("late_changes")
+        F.count(F.lit(1)).alias("changes"), F.count_if("_late").alias("late_changes")
     )
     from carelake.functions.columns import r2
 
