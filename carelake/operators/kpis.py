@@ -328,6 +328,34 @@ def data_quality_overview(claims: DataFrame) -> DataFrame:
     ).orderBy(F.desc_nulls_last("year"))
 
 
+def provider_yoy_change(claims: DataFrame) -> DataFrame:
+    """Per provider and data year: services and paid amount (exact sums), and their change
+    in percent against the provider's previous active year (NULL without one, or when that
+    year's value is 0). One window per provider over its yearly rows."""
+    from pyspark.sql.window import Window
+
+    df = _measures(claims.where(F.col("rndrng_npi").isNotNull() & F.col("year").isNotNull()), "rndrng_npi", "year")
+    g = df.groupBy("rndrng_npi", "year").agg(
+        F.sum("S").cast("double").alias("services"),
+        F.sum(F.col("P") * F.col("S")).alias("paid_exact"),
+    ).withColumn("paid", F.col("paid_exact").cast("double"))
+    w = Window.partitionBy("rndrng_npi").orderBy("year")
+
+    def change(c: str):
+        prev = F.lag(c).over(w)
+        return r2(F.try_divide(F.lit(100.0) * (F.col(c) - prev), F.nullif(prev, F.lit(0.0))))
+
+    return g.select(
+        F.col("rndrng_npi").alias("provider_id"),
+        "year",
+        "services",
+        r2d("paid_exact").alias("paid"),
+        F.lag("year").over(w).alias("previous_year"),
+        change("services").alias("services_change_pct"),
+        change("paid").alias("paid_change_pct"),
+    ).orderBy("provider_id", "year")
+
+
 # The thirteen views by name, in catalog order.
 KPI_VIEWS = {
     "provider_service_volume": provider_service_volume,

@@ -187,6 +187,11 @@ def dash_payment_histogram(spark: SparkSession, root: str, bins: int = 10) -> Da
     return dashboard.dash_payment_histogram(claims(spark, root), bins)
 
 
+def provider_yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change of each provider's services and paid amount."""
+    return kpis.provider_yoy_change(claims(spark, root))
+
+
 def record_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Record ids that several different key combinations hash to (NULL parts are skipped)."""
     from carelake.operators.quality import record_id_collisions as collisions

@@ -512,6 +512,22 @@ CLAIMS_AS_OF = STAGED_CTE + _latest_where("file_modified_at <= TIMESTAMPTZ '2025
 SELECT {_RELOAD_COLS} FROM latest
 """
 
+PROVIDER_YOY_CHANGE = CLAIMS_CTE + f"""
+, g AS (
+  SELECT npi, year, CAST(sum(S) AS DOUBLE) AS services, sum(xPS) AS paid_exact, CAST(sum(xPS) AS DOUBLE) AS paid
+  FROM claims WHERE npi IS NOT NULL AND year IS NOT NULL GROUP BY npi, year
+), l AS (
+  SELECT *, lag(year) OVER (PARTITION BY npi ORDER BY year) AS previous_year,
+    lag(services) OVER (PARTITION BY npi ORDER BY year) AS ps,
+    lag(paid) OVER (PARTITION BY npi ORDER BY year) AS pp
+  FROM g
+)
+SELECT npi AS provider_id, year, services, {_r2d('paid_exact')} AS paid, previous_year,
+  {_r2('(100.0 * (services - ps) / nullif(ps, 0))')} AS services_change_pct,
+  {_r2('(100.0 * (paid - pp) / nullif(pp, 0))')} AS paid_change_pct
+FROM l ORDER BY provider_id, year
+"""
+
 RECORD_ID_COLLISIONS = STAGED_CTE + """
 , k AS (
   SELECT record_id, coalesce(rndrng_npi, chr(0)) || chr(1) || coalesce(hcpcs_cd, chr(0)) || chr(1)

@@ -33,6 +33,7 @@ VIEWS = [
     (claims_jobs.procedure_volume_percentiles, claims_sql.PROCEDURE_VOLUME_PERCENTILES),
     (claims_jobs.data_quality_overview, claims_sql.DATA_QUALITY_OVERVIEW),
     (claims_jobs.flagship_provider_revenue, claims_sql.FLAGSHIP_PROVIDER_REVENUE),
+    (claims_jobs.provider_yoy_change, claims_sql.PROVIDER_YOY_CHANGE),
 ]
 
 DASHBOARDS = [
