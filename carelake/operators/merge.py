@@ -76,6 +76,44 @@ def change_history(
     )
 
 
+def status_funnel(
+    changes: DataFrame,
+    key: str = "claim_id",
+    seq: str = "change_seq",
+    at: str = "commit_ts",
+    status: str = "claim_status",
+) -> DataFrame:
+    """Per month and (from, to) status pair: how many claims moved between the two states in
+    their change history, and the mean and longest time between the two changes, in hours.
+
+    Copies of one change count once; only changes that alter the status are transitions.
+    Times are summed as whole microseconds, so the mean does not depend on summation order.
+    """
+    from pyspark.sql.window import Window
+
+    from carelake.functions.columns import utc_text
+
+    w = Window.partitionBy(key).orderBy(seq)
+    steps = changes.dropDuplicates([key, seq]).select(
+        F.lag(status).over(w).alias("from_status"),
+        F.col(status).alias("to_status"),
+        (F.unix_micros(at) - F.lag(F.unix_micros(at)).over(w)).alias("_us"),
+        utc_text(at, changes.sparkSession, "yyyy-MM").alias("month"),
+    )
+    moves = steps.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
+    g = moves.groupBy("month", "from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"), F.sum("_us").alias("_sum"), F.max("_us").alias("_max")
+    )
+    return g.select(
+        "month",
+        "from_status",
+        "to_status",
+        "transitions",
+        (F.col("_sum").cast("double") / F.col("transitions") / F.lit(3600e6)).alias("avg_hours"),
+        (F.col("_max").cast("double") / F.lit(3600e6)).alias("max_hours"),
+    ).orderBy("month", "from_status", "to_status")
+
+
 def late_arrivals(changes: DataFrame, key: str = "claim_id", seq: str = "change_seq", arrived: str = "landed_at") -> DataFrame:
     """Changes that landed after a newer change (higher sequence) of the same key had landed.
 

@@ -310,6 +310,13 @@ def claims_change_history(spark: SparkSession, root: str) -> DataFrame:
     return change_history(changes(spark, root)).select(*HISTORY_COLUMNS)
 
 
+def db_claim_status_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly moves of claims between statuses, with the time spent before each move."""
+    from carelake.operators.merge import status_funnel
+
+    return status_funnel(changes(spark, root))
+
+
 def late_change_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival month, how many change records landed after a newer change of their claim."""
     from carelake.operators.merge import late_arrival_report

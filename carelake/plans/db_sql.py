@@ -71,6 +71,21 @@ SELECT claim_id, change_seq, op, claim_status, billed_amt, allowed_amt, paid_amt
 FROM d
 """
 
+DB_CLAIM_STATUS_FUNNEL = """
+WITH d AS (SELECT DISTINCT ON (claim_id, change_seq) * FROM db_claim_changes),
+s AS (
+  SELECT lag(claim_status) OVER (PARTITION BY claim_id ORDER BY change_seq) AS from_status,
+    claim_status AS to_status,
+    epoch_us(commit_ts) - lag(epoch_us(commit_ts)) OVER (PARTITION BY claim_id ORDER BY change_seq) AS us,
+    strftime(timezone('UTC', commit_ts), '%Y-%m') AS month
+  FROM d
+)
+SELECT month, from_status, to_status, count(*) AS transitions,
+  CAST(sum(us) AS DOUBLE) / count(*) / 3600e6 AS avg_hours, CAST(max(us) AS DOUBLE) / 3600e6 AS max_hours
+FROM s WHERE from_status IS NOT NULL AND from_status <> to_status
+GROUP BY ALL ORDER BY month, from_status, to_status
+"""
+
 LATE_CHANGE_ARRIVALS = """
 WITH d AS (
   SELECT DISTINCT ON (claim_id, change_seq) claim_id, change_seq, landed_at FROM db_claim_changes

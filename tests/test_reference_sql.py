@@ -93,6 +93,7 @@ REPORTS = [
     (db_changes.late_change_arrivals, db_sql.LATE_CHANGE_ARRIVALS),
     (db_changes.claims_change_history, db_sql.CLAIMS_CHANGE_HISTORY),
     (report_jobs.claims_key_skew, report_sql.CLAIMS_KEY_SKEW),
+    (db_changes.db_claim_status_funnel, db_sql.DB_CLAIM_STATUS_FUNNEL),
 ]
 
 
