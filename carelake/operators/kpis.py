@@ -356,6 +356,60 @@ def provider_yoy_change(claims: DataFrame) -> DataFrame:
     ).orderBy("provider_id", "year")
 
 
+def provider_procedure_mix_shift(claims: DataFrame) -> DataFrame:
+    """Per provider and active year with an earlier active year: the procedure whose share of
+    the provider's services moved most against that previous year (a procedure missing in
+    one of the two years has share 0 there). Ties go to the smaller procedure code.
+
+    Shares come from exact service sums per (provider, year, procedure); the two years are
+    lined up by a full outer join on (provider, year, procedure), and the top procedure per
+    provider and year is a rank filter that Spark limits before the shuffle.
+    """
+    from pyspark.sql.window import Window
+
+    df = _measures(
+        claims.where(F.col("rndrng_npi").isNotNull() & F.col("hcpcs_cd").isNotNull() & F.col("year").isNotNull()),
+        "rndrng_npi",
+        "hcpcs_cd",
+        "year",
+    )
+    g = df.groupBy("rndrng_npi", "year", "hcpcs_cd").agg(F.sum("S").alias("s"))
+    per_year = Window.partitionBy("rndrng_npi", "year")
+    shares = g.select(
+        "rndrng_npi",
+        "year",
+        "hcpcs_cd",
+        F.try_divide(F.col("s").cast("double"), F.sum("s").over(per_year).cast("double")).alias("share"),
+    )
+    years = g.select("rndrng_npi", "year").distinct()
+    years = years.withColumn("prev_year", F.lag("year").over(Window.partitionBy("rndrng_npi").orderBy("year")))
+    years = years.where(F.col("prev_year").isNotNull())
+    cur = shares.join(years, ["rndrng_npi", "year"])
+    prev = shares.select(
+        "rndrng_npi", F.col("year").alias("prev_year"), "hcpcs_cd", F.col("share").alias("prev_share")
+    ).join(years, ["rndrng_npi", "prev_year"])
+    both = cur.join(prev, ["rndrng_npi", "year", "prev_year", "hcpcs_cd"], "full_outer").select(
+        "rndrng_npi",
+        "year",
+        "prev_year",
+        "hcpcs_cd",
+        F.coalesce("share", F.lit(0.0)).alias("share"),
+        F.coalesce("prev_share", F.lit(0.0)).alias("prev_share"),
+    )
+    shift = F.col("share") - F.col("prev_share")
+    top = Window.partitionBy("rndrng_npi", "year").orderBy(F.desc(F.abs(shift)), "hcpcs_cd")
+    best = both.withColumn("_rank", F.row_number().over(top)).where(F.col("_rank") == 1)
+    return best.select(
+        F.col("rndrng_npi").alias("provider_id"),
+        "year",
+        F.col("prev_year").alias("previous_year"),
+        F.col("hcpcs_cd").alias("procedure_code"),
+        r2(F.lit(100.0) * F.col("prev_share")).alias("previous_share_pct"),
+        r2(F.lit(100.0) * F.col("share")).alias("share_pct"),
+        r2(F.lit(100.0) * shift).alias("shift_pct"),
+    ).orderBy("provider_id", "year")
+
+
 # The thirteen views by name, in catalog order.
 KPI_VIEWS = {
     "provider_service_volume": provider_service_volume,

@@ -192,6 +192,11 @@ def provider_yoy_change(spark: SparkSession, root: str) -> DataFrame:
     return kpis.provider_yoy_change(claims(spark, root))
 
 
+def provider_procedure_mix_shift(spark: SparkSession, root: str) -> DataFrame:
+    """The procedure whose share of each provider's services moved most year over year."""
+    return kpis.provider_procedure_mix_shift(claims(spark, root))
+
+
 def record_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Record ids that several different key combinations hash to (NULL parts are skipped)."""
     from carelake.operators.quality import record_id_collisions as collisions

@@ -528,6 +528,34 @@ SELECT npi AS provider_id, year, services, {_r2d('paid_exact')} AS paid, previou
 FROM l ORDER BY provider_id, year
 """
 
+PROVIDER_PROCEDURE_MIX_SHIFT = CLAIMS_CTE + f"""
+, g AS (
+  SELECT npi, year, code, sum(S) AS s FROM claims
+  WHERE npi IS NOT NULL AND code IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+), t AS (
+  SELECT npi, year, code, CAST(s AS DOUBLE) / CAST(sum(s) OVER (PARTITION BY npi, year) AS DOUBLE) AS share FROM g
+), y AS (
+  SELECT * FROM (
+    SELECT npi, year, lag(year) OVER (PARTITION BY npi ORDER BY year) AS prev_year FROM (SELECT DISTINCT npi, year FROM g)
+  ) WHERE prev_year IS NOT NULL
+), cur AS (
+  SELECT t.npi, t.year, y.prev_year, t.code, t.share FROM t JOIN y USING (npi, year)
+), prv AS (
+  SELECT t.npi, y.year, y.prev_year, t.code, t.share AS prev_share FROM t JOIN y ON t.npi = y.npi AND t.year = y.prev_year
+), b AS (
+  SELECT coalesce(cur.npi, prv.npi) AS npi, coalesce(cur.year, prv.year) AS year,
+    coalesce(cur.prev_year, prv.prev_year) AS prev_year, coalesce(cur.code, prv.code) AS code,
+    coalesce(share, 0.0) AS share, coalesce(prev_share, 0.0) AS prev_share
+  FROM cur FULL OUTER JOIN prv ON cur.npi = prv.npi AND cur.year = prv.year AND cur.code = prv.code
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY npi, year ORDER BY abs(share - prev_share) DESC, code) AS rn FROM b
+)
+SELECT npi AS provider_id, year, prev_year AS previous_year, code AS procedure_code,
+  {_r2('(100.0 * prev_share)')} AS previous_share_pct, {_r2('(100.0 * share)')} AS share_pct,
+  {_r2('(100.0 * (share - prev_share))')} AS shift_pct
+FROM r WHERE rn = 1 ORDER BY provider_id, year
+"""
+
 RECORD_ID_COLLISIONS = STAGED_CTE + """
 , k AS (
   SELECT record_id, coalesce(rndrng_npi, chr(0)) || chr(1) || coalesce(hcpcs_cd, chr(0)) || chr(1)

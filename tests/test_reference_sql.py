@@ -34,6 +34,7 @@ VIEWS = [
     (claims_jobs.data_quality_overview, claims_sql.DATA_QUALITY_OVERVIEW),
     (claims_jobs.flagship_provider_revenue, claims_sql.FLAGSHIP_PROVIDER_REVENUE),
     (claims_jobs.provider_yoy_change, claims_sql.PROVIDER_YOY_CHANGE),
+    (claims_jobs.provider_procedure_mix_shift, claims_sql.PROVIDER_PROCEDURE_MIX_SHIFT),
 ]
 
 DASHBOARDS = [
