@@ -111,20 +111,51 @@ def session_time_zone(spark) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
 
 
-def utc_wall_clock(ts: str | Column, spark) -> Column:
-    """A timestamp as its UTC wall-clock time (timestamp_ntz), whatever the session zone."""
-    tz = session_time_zone(spark)
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), col(ts).cast("timestamp_ntz"))
+_DAY_US = 86_400_000_000
+UTC_FULL = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+def _utc_day(ts: str | Column) -> Column:
+    # Whole days since the epoch, from the instant's microseconds: no time zone is involved.
+    return F.floor(F.unix_micros(col(ts)) / F.lit(_DAY_US))
+
+
+def utc_date(ts: str | Column, spark=None) -> Column:
+    """Calendar date of an instant in UTC, whatever the session zone."""
+    return F.date_from_unix_date(_utc_day(ts).cast("int"))
 
 
-def utc_date(ts: str | Column, spark) -> Column:
-    """Calendar date of an instant in UTC."""
-    return F.to_date(utc_wall_clock(ts, spark))
+def utc_text(ts: str | Column, spark=None, pattern: str = UTC_FULL) -> Column:
+    """An instant written as text in UTC, whatever the session zone.
 
+    The full pattern (``yyyy-MM-dd HH:mm:ss.ffffff``) is built from the instant's
+    microseconds by integer arithmetic; any other pattern must be a date-only pattern.
+    """
+    day = _utc_day(ts)
+    date = F.date_from_unix_date(day.cast("int"))
+    if pattern != UTC_FULL:
+        return F.date_format(date, pattern)
+    rem = F.unix_micros(col(ts)) - day * F.lit(_DAY_US)
 
-def utc_text(ts: str | Column, spark, pattern: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:
-    """An instant written as text in UTC."""
-    return F.date_format(utc_wall_clock(ts, spark), pattern)
+    def part(v: Column, width: int) -> Column:
+        return F.lpad(v.cast("string"), width, "0")
+
+    return F.concat(
+        date.cast("string"),
+        F.lit(" "),
+        part(F.floor(rem / 3_600_000_000), 2),
+        F.lit(":"),
+        part(F.floor(rem / 60_000_000) % 60, 2),
+        F.lit(":"),
+        part(F.floor(rem / 1_000_000) % 60, 2),
+        F.lit("."),
+        part(rem % 1_000_000, 6),
+    )
+
+
+def utc_wall_clock(ts: str | Column, spark=None) -> Column:
+    """A timestamp as its UTC wall-clock time (timestamp_ntz), whatever the session zone."""
+    return F.to_timestamp_ntz(utc_text(ts))
 
 
 def iso_utc_instant(text: str | Column) -> Column:

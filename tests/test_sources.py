@@ -86,6 +86,25 @@ def test_wider_type_rules():
     assert wider_type(T.StringType(), T.IntegerType()) == T.StringType()
 
 
+def test_utc_text_ignores_the_session_zone_across_dst(spark):
+    from carelake.functions.columns import utc_date, utc_text
+
+    instants = [
+        dt.datetime(2025, 3, 9, 2, 19, 6, 599059, tzinfo=dt.timezone.utc),
+        dt.datetime(2025, 3, 9, 7, 30, tzinfo=dt.timezone.utc),
+        dt.datetime(2025, 11, 2, 5, 30, tzinfo=dt.timezone.utc),
+        dt.datetime(2025, 11, 2, 6, 30, tzinfo=dt.timezone.utc),
+    ]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(t,) for t in instants], "t timestamp")
+        got = [(r["s"], r["d"]) for r in df.select(utc_text("t").alias("s"), utc_date("t").alias("d")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(t.strftime("%Y-%m-%d %H:%M:%S.%f"), t.date()) for t in instants]
+
+
 def test_timestamps_are_utc(spark):
     from carelake.functions.columns import iso_utc_instant, utc_text
 
