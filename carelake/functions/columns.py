@@ -7,13 +7,16 @@ is a ``try_cast``).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, optionally a point and more digits.
-PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+
+# Any text that stands for a finite number, with or without an exponent.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Four digits right after "year=" in a raw file path (case-sensitive).
 PATH_YEAR = r"year=([0-9]{4})"
@@ -28,9 +31,14 @@ def blank_to_null(c: str | Column) -> Column:
     return F.nullif(col(c), F.lit(""))
 
 
+def number_text(c: str | Column) -> Column:
+    """Text that is a number; NULL for any other, such as 'NaN', '12d' or '12' with a line break."""
+    return F.when(col(c).rlike(NUMBER), col(c))
+
+
 def as_double(c: str | Column) -> Column:
     """Text read as a double; text that is not a number gives NULL."""
-    return col(c).try_cast("double")
+    return number_text(c).try_cast("double")
 
 
 def as_money(c: str | Column) -> Column:
@@ -40,31 +48,45 @@ def as_money(c: str | Column) -> Column:
 
 def as_truncated_count(c: str | Column) -> Column:
     """Text read as a number, truncated toward zero to a long ('12.7' gives 12)."""
-    return col(c).try_cast("double").try_cast("bigint")
+    return as_double(c).try_cast("bigint")
 
 
-# Exact decimal types the KPI views read measures as, so sums, averages and their
-# half-cent rounding do not depend on summation order or partitioning.
+# Exact decimal types that measures are summed in, so totals, averages and their half-cent
+# rounding do not depend on summation order or partitioning. Larger values count as doubles.
 EXACT_MONEY = "decimal(18,8)"
 EXACT_COUNT = "decimal(18,6)"
 
 
 def as_exact_money(c: str | Column) -> Column:
-    return col(c).try_cast(EXACT_MONEY)
+    return number_text(c).try_cast(EXACT_MONEY)
 
 
 def as_exact_count(c: str | Column) -> Column:
-    return col(c).try_cast(EXACT_COUNT)
+    return number_text(c).try_cast(EXACT_COUNT)
+
+
+def aggregated(how: Callable[[Column], Column], exact: Column, value: Column) -> Column:
+    """An aggregate of exact decimals, and of all values as doubles if some exceed the decimals.
+
+    Gives a struct (exact, wide); ``wide`` is NULL as long as every value fits.
+    """
+    too_large = F.bool_or(exact.isNull() & value.isNotNull())
+    return F.struct(how(exact).alias("exact"), F.when(too_large, how(value)).alias("wide"))
+
+
+def number(total: str | Column) -> Column:
+    """What ``aggregated`` has found, as double."""
+    return F.coalesce(col(total)["wide"], col(total)["exact"].cast("double"))
 
 
-def r2_exact(c: str | Column) -> Column:
-    """A decimal rounded half away from zero to two places, as double."""
-    return F.round(col(c), 2).cast("double")
+def r2_exact(total: str | Column) -> Column:
+    """What ``aggregated`` has found, rounded half away from zero to two places, as double."""
+    return F.coalesce(r2(col(total)["wide"]), F.round(col(total)["exact"], 2).cast("double"))
 
 
-def round_exact_to_long(c: str | Column) -> Column:
-    """A decimal rounded half away from zero to a bigint."""
-    return F.round(col(c), 0).try_cast("bigint")
+def round_exact_to_long(total: str | Column) -> Column:
+    """What ``aggregated`` has found, rounded half away from zero to a bigint."""
+    return F.coalesce(round_to_long(col(total)["wide"]), F.round(col(total)["exact"], 0).try_cast("bigint"))
 
 
 def r2(c: str | Column) -> Column:

@@ -11,36 +11,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import as_double, as_exact_count, as_exact_money
+from carelake.functions.columns import aggregated, as_double, as_exact_count, as_exact_money, number
 
 # Sums and means are taken over exact decimals and converted to double once, so the
 # unrounded values do not depend on summation order (or on the engine that computes them).
 
 
-def S() -> Column:
-    return as_exact_count("tot_srvcs")
+Measure = tuple[Column, Column]  # exact, and as double
 
 
-def B() -> Column:
-    return as_exact_count("tot_benes")
+def S() -> Measure:
+    return as_exact_count("tot_srvcs"), as_double("tot_srvcs")
 
 
-def C() -> Column:
-    return as_exact_money("avg_sbmtd_chrg")
+def B() -> Measure:
+    return as_exact_count("tot_benes"), as_double("tot_benes")
 
 
-def P() -> Column:
-    return as_exact_money("avg_mdcr_pymt_amt")
+def C() -> Measure:
+    return as_exact_money("avg_sbmtd_chrg"), as_double("avg_sbmtd_chrg")
 
 
-def total(c: Column) -> Column:
+def P() -> Measure:
+    return as_exact_money("avg_mdcr_pymt_amt"), as_double("avg_mdcr_pymt_amt")
+
+
+def total(measure: Measure) -> Column:
     """Exact sum as double; NULL when there is no value."""
-    return F.sum(c).cast("double")
+    return number(aggregated(F.sum, *measure))
 
 
-def mean(c: Column) -> Column:
+def mean(measure: Measure) -> Column:
     """Exact sum as double divided by the count of values; NULL when there is no value."""
-    return F.try_divide(F.sum(c).cast("double"), F.nullif(F.count(c), F.lit(0)))
+    return F.try_divide(total(measure), F.nullif(F.count(measure[1]), F.lit(0)))
 
 
 def top_k(df: DataFrame, by: str, measure: Column, name: str, k: int | None = 20, out_key: str | None = None) -> DataFrame:

@@ -10,10 +10,10 @@ and a final sort; the percentile views add the bucketed rank from ``ranking``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.columns import as_exact_count, as_exact_money, r2, safe_div, tier
+from carelake.functions.columns import aggregated, as_double, as_exact_count, as_exact_money, number, r2, safe_div, tier
 from carelake.functions.columns import r2_exact as r2d
 from carelake.functions.columns import round_exact_to_long as round_to_long
 from carelake.operators.ranking import percent_rank_column, share_of_total
@@ -40,13 +40,20 @@ VOLUME_TIERS = [(0.9, "Top 10% (High Volume)"), (0.75, "Top 25% (Medium-High Vol
 VOLUME_DEFAULT = "Bottom 50% (Low Volume)"
 
 
-def _dbl(c: str):
-    return F.col(c).cast("double")
+def _measures(claims: DataFrame, *keep: str) -> DataFrame:
+    """Project the key columns and the measures once: exact under their letter, as double with a d."""
+    exact = [read(c).alias(k) for k, (read, c) in MEASURE_READERS.items()]
+    return claims.select(*keep, *exact, *[as_double(c).alias(f"d{k}") for k, (_, c) in MEASURE_READERS.items()])
 
 
-def _measures(claims: DataFrame, *keep: str) -> DataFrame:
-    """Project the key columns and the doubles once, so each is cast a single time."""
-    return claims.select(*keep, *[read(c).alias(k) for k, (read, c) in MEASURE_READERS.items()])
+def _sum(measure: str, times: str | None = None) -> Column:
+    """Sum of a measure, or of its product with another."""
+    exact, value = F.col(measure), F.col(f"d{measure}")
+    return aggregated(F.sum, exact, value) if times is None else aggregated(F.sum, exact * F.col(times), value * F.col(f"d{times}"))
+
+
+def _avg(measure: str) -> Column:
+    return aggregated(F.avg, F.col(measure), F.col(f"d{measure}"))
 
 
 def provider_service_volume(claims: DataFrame) -> DataFrame:
@@ -54,9 +61,9 @@ def provider_service_volume(claims: DataFrame) -> DataFrame:
     g = df.groupBy("rndrng_npi").agg(
         F.count(F.lit(1)).alias("record_count"),
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
-        F.sum("S").alias("sS"),
-        F.sum("B").alias("sB"),
-        F.avg("B").alias("aB"),
+        _sum("S").alias("sS"),
+        _sum("B").alias("sB"),
+        _avg("B").alias("aB"),
         F.max("year").alias("most_recent_year"),
     )
     return g.select(
@@ -66,7 +73,7 @@ def provider_service_volume(claims: DataFrame) -> DataFrame:
         round_to_long("sS").alias("total_services_rendered"),
         round_to_long("sB").alias("total_unique_beneficiaries"),
         r2d("aB").alias("avg_beneficiaries_per_procedure"),
-        r2(safe_div(_dbl("sS"), _dbl("sB"))).alias("services_per_beneficiary"),
+        r2(safe_div(number("sS"), number("sB"))).alias("services_per_beneficiary"),
         "most_recent_year",
     ).orderBy(F.desc_nulls_last("total_services_rendered"), "provider_id")
 
@@ -77,12 +84,12 @@ def provider_revenue_performance(claims: DataFrame) -> DataFrame:
     )
     g = df.groupBy("rndrng_npi").agg(
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
-        F.sum("S").alias("sS"),
-        F.sum("B").alias("sB"),
-        F.sum(F.col("C") * F.col("S")).alias("sCS"),
-        F.sum(F.col("A") * F.col("S")).alias("sAS"),
-        F.sum(F.col("P") * F.col("S")).alias("sPS"),
-        F.avg("P").alias("aP"),
+        _sum("S").alias("sS"),
+        _sum("B").alias("sB"),
+        _sum("C", "S").alias("sCS"),
+        _sum("A", "S").alias("sAS"),
+        _sum("P", "S").alias("sPS"),
+        _avg("P").alias("aP"),
         F.max("year").alias("most_recent_year"),
     )
     return g.select(
@@ -102,12 +109,12 @@ def provider_service_analysis(claims: DataFrame) -> DataFrame:
     df = _measures(claims.where(F.col("rndrng_npi").isNotNull() & F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("rndrng_npi", "hcpcs_cd").agg(
         F.count(F.lit(1)).alias("data_points"),
-        F.sum("S").alias("sS"),
-        F.sum("B").alias("sB"),
-        F.avg("S").alias("aS"),
-        F.avg("C").alias("aC"),
-        F.avg("A").alias("aA"),
-        F.avg("P").alias("aP"),
+        _sum("S").alias("sS"),
+        _sum("B").alias("sB"),
+        _avg("S").alias("aS"),
+        _avg("C").alias("aC"),
+        _avg("A").alias("aA"),
+        _avg("P").alias("aP"),
         F.max("year").alias("most_recent_year"),
     )
     return g.select(
@@ -128,10 +135,10 @@ def top_procedures_by_volume(claims: DataFrame) -> DataFrame:
     df = _measures(claims.where(F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("hcpcs_cd").agg(
         F.count_distinct("rndrng_npi").alias("provider_count"),
-        F.sum("S").alias("sS"),
-        F.sum("B").alias("sB"),
-        F.avg("P").alias("aP"),
-        F.sum(F.col("P") * F.col("S")).alias("sPS"),
+        _sum("S").alias("sS"),
+        _sum("B").alias("sB"),
+        _avg("P").alias("aP"),
+        _sum("P", "S").alias("sPS"),
         F.max("year").alias("most_recent_year"),
     )
     return g.select(
@@ -139,7 +146,7 @@ def top_procedures_by_volume(claims: DataFrame) -> DataFrame:
         "provider_count",
         round_to_long("sS").alias("total_services_nationwide"),
         round_to_long("sB").alias("total_patients_nationwide"),
-        r2(safe_div(_dbl("sS"), "provider_count")).alias("avg_services_per_provider"),
+        r2(safe_div(number("sS"), "provider_count")).alias("avg_services_per_provider"),
         r2d("aP").alias("avg_payment_per_service"),
         r2d("sPS").alias("total_paid_nationwide"),
         "most_recent_year",
@@ -147,14 +154,14 @@ def top_procedures_by_volume(claims: DataFrame) -> DataFrame:
 
 
 def procedure_cost_efficiency(claims: DataFrame) -> DataFrame:
-    df = _measures(claims, "rndrng_npi", "hcpcs_cd").where(F.col("hcpcs_cd").isNotNull() & (F.col("C") > 0))
+    df = _measures(claims, "rndrng_npi", "hcpcs_cd").where(F.col("hcpcs_cd").isNotNull() & (F.col("dC") > 0))
     g = df.groupBy("hcpcs_cd").agg(
         F.count_distinct("rndrng_npi").alias("providers_offering_service"),
-        F.avg("C").alias("aC"),
-        F.avg("A").alias("aA"),
-        F.avg("P").alias("aP"),
-        F.min("P").alias("minP"),
-        F.max("P").alias("maxP"),
+        _avg("C").alias("aC"),
+        _avg("A").alias("aA"),
+        _avg("P").alias("aP"),
+        aggregated(F.min, F.col("P"), F.col("dP")).alias("minP"),
+        aggregated(F.max, F.col("P"), F.col("dP")).alias("maxP"),
     )
     return g.select(
         F.col("hcpcs_cd").alias("procedure_code"),
@@ -162,8 +169,8 @@ def procedure_cost_efficiency(claims: DataFrame) -> DataFrame:
         r2d("aC").alias("avg_submitted_charge_nationwide"),
         r2d("aA").alias("avg_allowed_amount_nationwide"),
         r2d("aP").alias("avg_paid_amount_nationwide"),
-        r2(safe_div(F.lit(100.0) * _dbl("aP"), _dbl("aC"))).alias("payment_to_submitted_ratio_pct"),
-        r2(safe_div(F.lit(100.0) * _dbl("aA"), _dbl("aC"))).alias("allowed_to_submitted_ratio_pct"),
+        r2(safe_div(F.lit(100.0) * number("aP"), number("aC"))).alias("payment_to_submitted_ratio_pct"),
+        r2(safe_div(F.lit(100.0) * number("aA"), number("aC"))).alias("allowed_to_submitted_ratio_pct"),
         r2d("minP").alias("min_payment"),
         r2d("maxP").alias("max_payment"),
     ).orderBy("procedure_code")
@@ -173,12 +180,12 @@ def provider_charge_accuracy(claims: DataFrame) -> DataFrame:
     df = _measures(claims.where(F.col("rndrng_npi").isNotNull()), "rndrng_npi", "year")
     g = df.groupBy("rndrng_npi").agg(
         F.count(F.lit(1)).alias("record_count"),
-        F.avg("C").alias("aC"),
-        F.avg("A").alias("aA"),
-        F.avg("P").alias("aP"),
+        _avg("C").alias("aC"),
+        _avg("A").alias("aA"),
+        _avg("P").alias("aP"),
         F.max("year").alias("most_recent_year"),
     )
-    x = safe_div(F.lit(100.0) * _dbl("aP"), _dbl("aC"))
+    x = safe_div(F.lit(100.0) * number("aP"), number("aC"))
     return (
         g.withColumn("x", x)
         .select(
@@ -198,10 +205,10 @@ def provider_charge_accuracy(claims: DataFrame) -> DataFrame:
 def beneficiary_concentration_analysis(claims: DataFrame) -> DataFrame:
     df = _measures(claims.where(F.col("rndrng_npi").isNotNull()), "rndrng_npi", "year")
     g = df.groupBy("rndrng_npi").agg(
-        F.sum("S").alias("sS"), F.sum("B").alias("sB"), F.max("year").alias("most_recent_year")
+        _sum("S").alias("sS"), _sum("B").alias("sB"), F.max("year").alias("most_recent_year")
     )
     return (
-        g.withColumn("x", safe_div(_dbl("sS"), _dbl("sB")))
+        g.withColumn("x", safe_div(number("sS"), number("sB")))
         .select(
             F.col("rndrng_npi").alias("provider_id"),
             round_to_long("sS").alias("total_services"),
@@ -218,10 +225,10 @@ def yoy_provider_trends(claims: DataFrame) -> DataFrame:
     df = _measures(claims.where(F.col("rndrng_npi").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("rndrng_npi", "year").agg(
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
-        F.sum("S").alias("sS"),
-        F.sum("B").alias("sB"),
-        F.sum(F.col("P") * F.col("S")).alias("sPS"),
-        F.avg("P").alias("aP"),
+        _sum("S").alias("sS"),
+        _sum("B").alias("sB"),
+        _sum("P", "S").alias("sPS"),
+        _avg("P").alias("aP"),
     )
     return g.select(
         F.col("rndrng_npi").alias("provider_id"),
@@ -238,10 +245,10 @@ def yoy_procedure_trends(claims: DataFrame) -> DataFrame:
     df = _measures(claims.where(F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
     g = df.groupBy("hcpcs_cd", "year").agg(
         F.count_distinct("rndrng_npi").alias("providers_offering"),
-        F.sum("S").alias("sS"),
-        F.sum("B").alias("sB"),
-        F.avg("P").alias("aP"),
-        F.sum(F.col("P") * F.col("S")).alias("sPS"),
+        _sum("S").alias("sS"),
+        _sum("B").alias("sB"),
+        _avg("P").alias("aP"),
+        _sum("P", "S").alias("sPS"),
     )
     return g.select(
         F.col("hcpcs_cd").alias("procedure_code"),
@@ -260,11 +267,11 @@ def executive_kpi_summary_public_api(claims: DataFrame) -> DataFrame:
         F.max("year").alias("data_year"),
         F.count_distinct("rndrng_npi").alias("total_providers"),
         F.count_distinct("hcpcs_cd").alias("unique_procedures"),
-        F.sum("S").alias("sS"),
-        F.sum("B").alias("sB"),
-        F.sum(F.col("C") * F.col("S")).alias("sCS"),
-        F.sum(F.col("A") * F.col("S")).alias("sAS"),
-        F.sum(F.col("P") * F.col("S")).alias("sPS"),
+        _sum("S").alias("sS"),
+        _sum("B").alias("sB"),
+        _sum("C", "S").alias("sCS"),
+        _sum("A", "S").alias("sAS"),
+        _sum("P", "S").alias("sPS"),
     )
     return g.select(
         "data_year",
@@ -275,19 +282,20 @@ def executive_kpi_summary_public_api(claims: DataFrame) -> DataFrame:
         r2d("sCS").alias("total_submitted_charges"),
         r2d("sAS").alias("total_allowed_charges"),
         r2d("sPS").alias("total_paid"),
-        r2(safe_div(F.lit(100.0) * _dbl("sPS"), _dbl("sCS"))).alias("overall_payment_ratio_pct"),
-        r2(safe_div(_dbl("sS"), _dbl("sB"))).alias("avg_services_per_beneficiary"),
+        r2(safe_div(F.lit(100.0) * number("sPS"), number("sCS"))).alias("overall_payment_ratio_pct"),
+        r2(safe_div(number("sS"), number("sB"))).alias("avg_services_per_beneficiary"),
     )
 
 
 def provider_revenue_percentiles(claims: DataFrame) -> DataFrame:
     df = _measures(claims.where(F.col("rndrng_npi").isNotNull()), "rndrng_npi")
-    agg = df.groupBy("rndrng_npi").agg(F.sum(F.col("P") * F.col("S")).alias("m"), F.sum("S").alias("sS"))
+    agg = df.groupBy("rndrng_npi").agg(_sum("P", "S").alias("m"), _sum("S").alias("sS"))
+    agg = agg.withColumns({"total": F.col("m"), "m": number("m")})
     share = share_of_total(agg, "m")
     g = percent_rank_column(agg, "m", "revenue_percentile")
     return g.select(
         F.col("rndrng_npi").alias("provider_id"),
-        r2d("m").alias("provider_total_paid"),
+        r2d("total").alias("provider_total_paid"),
         r2(share).alias("pct_of_total_paid"),
         round_to_long("sS").alias("provider_service_count"),
         "revenue_percentile",
@@ -297,12 +305,13 @@ def provider_revenue_percentiles(claims: DataFrame) -> DataFrame:
 
 def procedure_volume_percentiles(claims: DataFrame) -> DataFrame:
     df = _measures(claims.where(F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd")
-    agg = df.groupBy("hcpcs_cd").agg(F.sum("S").alias("m"), F.count_distinct("rndrng_npi").alias("provider_count"))
+    agg = df.groupBy("hcpcs_cd").agg(_sum("S").alias("m"), F.count_distinct("rndrng_npi").alias("provider_count"))
+    agg = agg.withColumns({"total": F.col("m"), "m": number("m")})
     share = share_of_total(agg, "m")
     g = percent_rank_column(agg, "m", "volume_percentile")
     return g.select(
         F.col("hcpcs_cd").alias("procedure_code"),
-        round_to_long("m").alias("procedure_volume"),
+        round_to_long("total").alias("procedure_volume"),
         r2(share).alias("pct_of_total_volume"),
         "provider_count",
         "volume_percentile",
@@ -336,8 +345,8 @@ def provider_yoy_change(claims: DataFrame) -> DataFrame:
 
     df = _measures(claims.where(F.col("rndrng_npi").isNotNull() & F.col("year").isNotNull()), "rndrng_npi", "year")
     g = df.groupBy("rndrng_npi", "year").agg(
-        F.sum("S").cast("double").alias("services"),
-        F.sum(F.col("P") * F.col("S")).alias("paid_exact"),
+        _sum("S").cast("double").alias("services"),
+        _sum("P", "S").alias("paid_exact"),
     ).withColumn("paid", F.col("paid_exact").cast("double"))
     w = Window.partitionBy("rndrng_npi").orderBy("year")
 
@@ -373,13 +382,13 @@ def provider_procedure_mix_shift(claims: DataFrame) -> DataFrame:
         "hcpcs_cd",
         "year",
     )
-    g = df.groupBy("rndrng_npi", "year", "hcpcs_cd").agg(F.sum("S").alias("s"))
+    g = df.groupBy("rndrng_npi", "year", "hcpcs_cd").agg(_sum("S").alias("s"))
     per_year = Window.partitionBy("rndrng_npi", "year")
     shares = g.select(
         "rndrng_npi",
         "year",
         "hcpcs_cd",
-        F.try_divide(F.col("s").cast("double"), F.sum("s").over(per_year).cast("double")).alias("share"),
+        F.try_divide(F.col("s").cast("double"), _sum("s").over(per_year).cast("double")).alias("share"),
     )
     years = g.select("rndrng_npi", "year").distinct()
     years = years.withColumn("prev_year", F.lag("year").over(Window.partitionBy("rndrng_npi").orderBy("year")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGRAL = [T.ByteType, T.ShortType, T.IntegerType, T.LongType]
+_DIGITS = (3, 5, 10, 19)  # decimal digits that hold every value of these types
 
 
 def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
@@ -28,6 +29,10 @@ def wider_type(a: T.DataType, b: T.DataType) -> T.DataType:
     ib = next((i for i, t in enumerate(_INTEGRAL) if isinstance(b, t)), None)
     if ia is not None and ib is not None:
         return _INTEGRAL[max(ia, ib)]()
+    if ia is not None and isinstance(b, T.DecimalType):
+        a = T.DecimalType(_DIGITS[ia], 0)
+    if ib is not None and isinstance(a, T.DecimalType):
+        b = T.DecimalType(_DIGITS[ib], 0)
     if isinstance(a, T.DecimalType) and isinstance(b, T.DecimalType):
         scale = max(a.scale, b.scale)
         digits = max(a.precision - a.scale, b.precision - b.scale)

@@ -46,14 +46,14 @@ WITH claims AS (
     nullif(Tot_Srvcs, '') AS srvcs_txt,
     nullif(Tot_Benes, '') AS benes_txt,
     nullif(Avg_Mdcr_Pymt_Amt, '') AS pymt_txt,
-    TRY_CAST(nullif(Tot_Srvcs, '') AS DECIMAL(18,6)) AS S,
-    TRY_CAST(nullif(Tot_Benes, '') AS DECIMAL(18,6)) AS B,
-    TRY_CAST(nullif(Avg_Sbmtd_Chrg, '') AS DECIMAL(18,8)) AS C,
-    TRY_CAST(nullif(Avg_Mdcr_Alowd_Amt, '') AS DECIMAL(18,8)) AS A,
-    TRY_CAST(nullif(Avg_Mdcr_Pymt_Amt, '') AS DECIMAL(18,8)) AS P,
-    CAST(TRY_CAST(nullif(Avg_Sbmtd_Chrg, '') AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(nullif(Tot_Srvcs, '') AS DECIMAL(18,6)) AS xCS,
-    CAST(TRY_CAST(nullif(Avg_Mdcr_Alowd_Amt, '') AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(nullif(Tot_Srvcs, '') AS DECIMAL(18,6)) AS xAS,
-    CAST(TRY_CAST(nullif(Avg_Mdcr_Pymt_Amt, '') AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(nullif(Tot_Srvcs, '') AS DECIMAL(18,6)) AS xPS,
+    TRY_CAST(nullif(Tot_Srvcs, '') AS DECIMAL(28,6)) AS S,
+    TRY_CAST(nullif(Tot_Benes, '') AS DECIMAL(28,6)) AS B,
+    TRY_CAST(nullif(Avg_Sbmtd_Chrg, '') AS DECIMAL(28,8)) AS C,
+    TRY_CAST(nullif(Avg_Mdcr_Alowd_Amt, '') AS DECIMAL(28,8)) AS A,
+    TRY_CAST(nullif(Avg_Mdcr_Pymt_Amt, '') AS DECIMAL(28,8)) AS P,
+    CAST(TRY_CAST(nullif(Avg_Sbmtd_Chrg, '') AS DECIMAL(28,8)) AS DECIMAL(38,8)) * TRY_CAST(nullif(Tot_Srvcs, '') AS DECIMAL(28,6)) AS xCS,
+    CAST(TRY_CAST(nullif(Avg_Mdcr_Alowd_Amt, '') AS DECIMAL(28,8)) AS DECIMAL(38,8)) * TRY_CAST(nullif(Tot_Srvcs, '') AS DECIMAL(28,6)) AS xAS,
+    CAST(TRY_CAST(nullif(Avg_Mdcr_Pymt_Amt, '') AS DECIMAL(28,8)) AS DECIMAL(38,8)) * TRY_CAST(nullif(Tot_Srvcs, '') AS DECIMAL(28,6)) AS xPS,
     TRY_CAST(nullif(Tot_Srvcs, '') AS DOUBLE) AS dS,
     TRY_CAST(nullif(Tot_Benes, '') AS DOUBLE) AS dB,
     TRY_CAST(nullif(Avg_Sbmtd_Chrg, '') AS DOUBLE) AS dC,
@@ -425,14 +425,14 @@ _LATEST = """
 _FLAGSHIP_CLAIMS = """
 , claims AS (
   SELECT rndrng_npi AS npi, hcpcs_cd AS code, avg_mdcr_pymt_amt AS pymt_txt, year,
-    TRY_CAST(tot_srvcs AS DECIMAL(18,6)) AS S,
-    TRY_CAST(tot_benes AS DECIMAL(18,6)) AS B,
-    TRY_CAST(avg_sbmtd_chrg AS DECIMAL(18,8)) AS C,
-    TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(18,8)) AS A,
-    TRY_CAST(avg_mdcr_pymt_amt AS DECIMAL(18,8)) AS P,
-    CAST(TRY_CAST(avg_sbmtd_chrg AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(18,6)) AS xCS,
-    CAST(TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(18,6)) AS xAS,
-    CAST(TRY_CAST(avg_mdcr_pymt_amt AS DECIMAL(18,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(18,6)) AS xPS
+    TRY_CAST(tot_srvcs AS DECIMAL(28,6)) AS S,
+    TRY_CAST(tot_benes AS DECIMAL(28,6)) AS B,
+    TRY_CAST(avg_sbmtd_chrg AS DECIMAL(28,8)) AS C,
+    TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(28,8)) AS A,
+    TRY_CAST(avg_mdcr_pymt_amt AS DECIMAL(28,8)) AS P,
+    CAST(TRY_CAST(avg_sbmtd_chrg AS DECIMAL(28,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(28,6)) AS xCS,
+    CAST(TRY_CAST(avg_mdcr_alowd_amt AS DECIMAL(28,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(28,6)) AS xAS,
+    CAST(TRY_CAST(avg_mdcr_pymt_amt AS DECIMAL(28,8)) AS DECIMAL(38,8)) * TRY_CAST(tot_srvcs AS DECIMAL(28,6)) AS xPS
   FROM latest
   WHERE (SELECT CASE WHEN count(*) > 0 THEN 100.0 * sum(quality_pass) / count(*) ELSE 0 END FROM checked) >= 80
 )

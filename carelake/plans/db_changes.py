@@ -70,6 +70,11 @@ class DbZones:
     def curated(self) -> str:
         return os.path.join(self.root, "curated", "rds_postgres_curated")
 
+    @property
+    def loads(self) -> str:
+        """Which staged batches have reached the curated table."""
+        return os.path.join(self.root, "loads")
+
     def scratch(self) -> str:
         return os.path.join(self.root, "_scratch", uuid.uuid4().hex)
 
@@ -107,12 +112,25 @@ def curate(passed: DataFrame, zones: DbZones, ties: str = "one") -> None:
     report_load(passed.count(), kept, after, "rds_postgres_curated")
 
 
+def pending(rows: DataFrame, zones: DbZones) -> DataFrame:
+    """Rows of staged batches that no finished load has curated yet."""
+    spark = rows.sparkSession
+    if not path_exists(spark, zones.loads):
+        return rows
+    return rows.join(spark.read.parquet(zones.loads), "ingestion_timestamp", "left_anti").select(rows.columns)
+
+
 def load(spark: SparkSession, landed: str, zones: DbZones, run_id: str, run_at: dt.datetime) -> DataFrame:
-    """Stage the new files, check and audit them, then curate; returns the curated table."""
-    batch = stage_new_files(spark, landed, zones, run_at)
+    """Stage the new files, then check, audit and curate all that is staged and not yet curated.
+
+    So a load that stops half-way is made good by the next one; rows it had passed are merged once.
+    """
+    stage_new_files(spark, landed, zones, run_at)
+    batch = pending(spark.read.schema(STAGED_DB_SCHEMA).parquet(zones.staged), zones)
     check(batch, zones, run_id, run_at)
-    passed = spark.read.schema(STAGED_DB_SCHEMA).parquet(zones.passed)
-    curate(passed.where(F.col("ingestion_timestamp") == F.lit(run_at).cast("timestamp")), zones)
+    times = batch.select("ingestion_timestamp").distinct().collect()  # one per load that stopped, and this one
+    curate(pending(spark.read.schema(STAGED_DB_SCHEMA).parquet(zones.passed), zones), zones)
+    parquet_append(spark.createDataFrame(times, "ingestion_timestamp timestamp"), zones.loads)
     return read_curated(spark, zones.curated, CURATED_DB_SCHEMA)
 
 

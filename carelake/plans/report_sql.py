@@ -15,7 +15,7 @@ _RAW_COLUMNS = [
     ("source_file", True), ("file_modified_at", False),
 ]
 
-_NUM = PLAIN_NUMBER.strip("^$")
+_NUM = PLAIN_NUMBER.removeprefix("^").removesuffix(r"\z")
 
 
 def _profile_part(i: int, name: str, text: bool) -> str:

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.functions.columns import key_hash, path_year, r2, round_to_long
+from carelake.functions.columns import as_double, as_truncated_count, is_plain_number, key_hash, path_year, r2, round_to_long
+from carelake.operators.dashboard import dash_beneficiary_histogram, dash_cards
 from carelake.operators.dedup import dedup_latest
-from carelake.operators.kpis import provider_charge_accuracy
+from carelake.operators.kpis import procedure_cost_efficiency, provider_charge_accuracy, provider_revenue_performance
 from carelake.operators.merge import apply_changes, upsert
+from carelake.operators.profiling import column_profile
 from carelake.operators.quality import (
     QualityGateError,
     quality_flags,
@@ -20,6 +22,7 @@ from carelake.operators.quality import (
     score_status,
 )
 from carelake.operators.ranking import percent_rank_column
+from carelake.operators.schema_evolution import wider_type
 
 EDGE_COLUMNS = ["rndrng_npi", "hcpcs_cd", "tot_benes", "tot_srvcs", "avg_sbmtd_chrg", "avg_mdcr_alowd_amt", "avg_mdcr_pymt_amt"]
 
@@ -119,18 +122,16 @@ def test_upsert_replaces_matches_and_keeps_the_rest(spark):
     assert again == got
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_percent_rank_nulls_last_and_ties(spark, limit):
+def test_percent_rank_nulls_last_and_ties(spark):
     groups = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 3.0), ("d", None)], "g string, m double")
-    got = {r["g"]: r["pr"] for r in percent_rank_column(groups, "m", "pr", max_single_task=limit).collect()}
+    got = {r["g"]: r["pr"] for r in percent_rank_column(groups, "m", "pr").collect()}
     assert got["a"] == 0.0 and got["b"] == 0.0 and got["d"] == 1.0
     assert abs(got["c"] - 2 / 3) < 1e-12
 
 
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_percent_rank_single_group_is_zero(spark, limit):
+def test_percent_rank_single_group_is_zero(spark):
     groups = spark.createDataFrame([("a", 5.0)], "g string, m double")
-    assert percent_rank_column(groups, "m", "pr", max_single_task=limit).first()["pr"] == 0.0
+    assert percent_rank_column(groups, "m", "pr").first()["pr"] == 0.0
 
 
 def test_bucketed_percent_rank_equals_window_rank(spark):
@@ -138,7 +139,7 @@ def test_bucketed_percent_rank_equals_window_rank(spark):
 
     # many groups with repeated values, so ranks cross bucket edges
     groups = spark.range(5000).select(F.col("id").alias("g"), (F.col("id") % 797).cast("double").alias("m"))
-    got = percent_rank_column(groups, "m", "pr", buckets=16, max_single_task=0)
+    got = percent_rank_column(groups, "m", "pr", buckets=16)
     ref = groups.withColumn("ref", F.percent_rank().over(Window.orderBy(F.asc_nulls_last("m"))))
     diff = got.join(ref, "g").where(F.abs(F.col("pr") - F.col("ref")) > 1e-12).count()
     assert diff == 0
@@ -172,3 +173,36 @@ def test_late_change_cannot_revive_a_deleted_claim(spark):
     )
     got = sorted(r["claim_id"] for r in apply_changes(changes).collect())
     assert got == [2]
+
+
+def test_measures_beyond_the_exact_decimals_still_count(spark):
+    rows = [("1", "X", "10", "2", "20000000000", "20000000000", "20000000000"), ("1", "Y", "10", "2", "3", "3", "3"), ("2", "Y", "1", "5e12", "1", "1", "1")]
+    claims = spark.createDataFrame(rows, EDGE_COLUMNS).withColumn("year", F.lit(2020))
+    revenue = {r.provider_id: r for r in provider_revenue_performance(claims).collect()}
+    assert revenue["1"].total_paid == 40_000_000_006
+    assert revenue["1"].avg_payment_per_service == 10_000_000_001.5
+    assert revenue["2"].total_services == 5_000_000_000_000
+    prices = {r.procedure_code: r for r in procedure_cost_efficiency(claims).collect()}
+    assert (prices["X"].min_payment, prices["X"].max_payment) == (2e10, 2e10)
+    cards = dash_cards(claims).first()
+    assert (cards.total_services, cards.sum_avg_payment) == (5_000_000_000_004, 20_000_000_004)
+
+
+@pytest.mark.parametrize("text", ["NaN", "Infinity", "12d", "12\n", "1,000", ""])
+def test_text_that_is_no_number_is_never_read_as_one(spark, text):
+    row = spark.createDataFrame([(text,)], "v string").select(as_double("v").alias("d"), is_plain_number("v").alias("plain"), as_truncated_count("v").alias("n")).first()
+    assert (row.d, row.plain, row.n) == (None, False, None)
+
+
+def test_a_histogram_skips_text_that_is_no_number(spark):
+    claims = spark.createDataFrame([("1",), ("NaN",), ("11",), ("12d",)], "tot_benes string")
+    assert [r.row_count for r in dash_beneficiary_histogram(claims).collect()] == [1, *[0] * 8, 1]
+
+
+def test_a_table_without_rows_has_a_profile(spark):
+    rows = column_profile(spark.createDataFrame([], "a string, b int")).collect()
+    assert [(r.column_name, r.row_count, r.distinct_count) for r in rows] == [("a", 0, 0), ("b", 0, 0)]
+
+
+def test_whole_numbers_and_decimals_widen_without_loss():
+    assert wider_type(T.LongType(), T.DecimalType(12, 2)) == T.DecimalType(21, 2)

@@ -189,3 +189,30 @@ def test_daily_load_fills_both_curated_tables(spark, small):
     assert set(got) == {"public_api_providers", "rds_postgres_curated"}
     assert got["rds_postgres_curated"] == db_changes.db_changes_load(spark, small).count()
     assert got["public_api_providers"] > 0
+
+
+def test_db_load_makes_good_one_that_stopped_after_staging(spark, small):
+    run = new_run_dir(spark, "test_db_stop")
+    zones, landed = db_changes.DbZones(f"{run}/zones"), f"{run}/landed"
+    read_table(spark, small, "db_claim_changes").write.parquet(landed)
+    first, second = (dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc) for day in (1, 2))
+    db_changes.stage_new_files(spark, landed, zones, first)  # and stops here
+    table = db_changes.load(spark, landed, zones, "run", second)
+    assert table.count() == read_table(spark, small, "db_claim_changes").distinct().count()
+
+
+def test_year_reload_into_an_empty_table_equals_a_full_load(spark, small):
+    early = dt.datetime(2000, 1, 1, tzinfo=dt.timezone.utc)
+    got = api_claims.api_claims_year_reload(spark, small, cutoff=early)
+    full = api_claims.api_claims_load(spark, small).where("year = 2021").select(*api_claims.RELOAD_COLUMNS)
+    assert got.count() > 0
+    assert got.exceptAll(full).isEmpty() and full.exceptAll(got).isEmpty()
+
+
+def test_evolved_rows_keep_what_the_batch_lacks(spark):
+    run = new_run_dir(spark, "test_evolve")
+    spark.createDataFrame([(1, "a", 10), (2, "b", 20)], "k int, v string, n int").write.parquet(f"{run}/t")
+    batch = spark.createDataFrame([(2, "c", True)], "k int, v string, added boolean")
+    catalog_jobs.evolve_table(spark, batch, f"{run}/t", ["k"], f"{run}/scratch")
+    got = sorted(map(tuple, spark.read.parquet(f"{run}/t").select("k", "v", "n", "added").collect()))
+    assert got == [(1, "a", 10, None), (2, "c", 20, True)]
