@@ -27,19 +27,19 @@ from carelake.llm.tables import read, settled
 
 SIMILARITY = 80  # percent
 
-_COUNTERS = 1 << 16
+_COUNTERS = 1 << 18
 _SLOTS = 1 << 23
 _MOST_MATCHES = 8
-_CROWD = 32
+_CROWD = 4
 _PASSES = 6
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(48)).astype(np.int64)
+    return (shingles >> np.uint64(46)).astype(np.int64)
 
 
 def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """In how many texts the shingles of each of 65,536 hash ranges occur."""
+    """In how many texts the shingles of each of 262,144 hash ranges occur."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(_COUNTERS, np.int64)
@@ -116,6 +116,18 @@ def _similar(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return settled(both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b"))
 
 
+def _promising(shared: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, shared) that have enough prefix shingles in common to be similar."""
+    about = signed.select("doc", "matches", "n", (F.col("n") - F.size("prefix")).alias("rest")).distinct()
+    # Beyond their common prefix shingles, two sets share at most what follows one of the prefixes.
+    needed = F.greatest(
+        F.least("x.matches", "y.matches"),
+        F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest("x.rest", "y.rest"),
+    )
+    pairs = shared.join(about.alias("x"), F.col("a") == F.col("x.doc")).join(about.alias("y"), F.col("b") == F.col("y.doc"))
+    return settled(pairs.where(F.col("shared") >= needed).select("a", "b"))
+
+
 def _placed(postings: DataFrame, tied: DataFrame | None) -> DataFrame:
     """Postings with the component that each document is known to be in, and its size."""
     if tied is None:
@@ -123,35 +135,37 @@ def _placed(postings: DataFrame, tied: DataFrame | None) -> DataFrame:
     sizes = tied.groupBy("component").agg(F.count("*").alias("members"))
     known = tied.join(sizes, "component").withColumnRenamed("node", "doc")
     return postings.join(known, "doc", "left").select(
-        "token", "doc", "met", F.coalesce("component", "doc").alias("part"), F.coalesce("members", F.lit(1)).alias("size")
+        "token", "doc", "n", "met", F.coalesce("component", "doc").alias("part"), F.coalesce("members", F.lit(1)).alias("size")
     )
 
 
 def _links(texts: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Links between documents with different sets, enough of them to connect all that are similar."""
-    classes = signed.where("n > 0").groupBy("same").agg(F.min(F.struct("doc", "n", "matches", "prefix")).alias("c")).select("c.*")
+    classes = signed.where("n > 0").groupBy("same").agg(F.min(F.struct("doc", "n", "prefix")).alias("c")).select("c.*")
     by_token = Window.partitionBy("token")
     postings = settled(
-        classes.select("doc", F.explode("prefix").alias("token"))
+        classes.select("doc", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("token"))
         .withColumn("met", F.count("*").over(by_token))
         .where("met > 1")
     )
+    near = f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"  # sets of other sizes cannot be similar
     found, tied = None, None
     for turn in range(_PASSES):
         # One document stands for the crowd around a shingle; the others are compared with it.
-        first = F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "part")).over(by_token)
-        stars = settled(
+        first = F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "n", "part")).over(by_token)
+        stars = (
             _placed(postings.where(F.col("met") > _CROWD), tied)
-            .withColumn("first", first)
-            .where("part != first.part")
-            .select(F.least("doc", "first.doc").alias("a"), F.greatest("doc", "first.doc").alias("b"))
-            .distinct()
+            .select(F.struct("doc", "n", "part").alias("l"), first.alias("r"))
+            .where(f"l.part != r.part AND {near}")
+            .groupBy(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b"))
+            .agg(F.count("*").alias("shared"))
         )
-        tried = stars.count()
+        pairs = _promising(stars, signed, percent)
+        tried = pairs.count()
         if not tried:
             break
-        new = _similar(texts, stars, percent)
-        found = new if found is None else found.union(new)
+        new = _similar(texts, pairs, percent)
+        found = new if found is None else tied.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)
         tied = settled(components(found))
         if new.count() * 10 < tried:  # what is left around common shingles is hardly ever similar
             break
@@ -160,24 +174,12 @@ def _links(texts: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     placed = settled(_placed(postings, tied).withColumn("main", main))
     left, right = placed.where("part != main").alias("l"), placed.alias("r")
     shared = (
-        left.join(right, F.expr("l.token = r.token AND l.part != r.part AND (r.part = r.main OR l.doc < r.doc)"))
+        left.join(right, F.expr(f"l.token = r.token AND l.part != r.part AND (r.part = r.main OR l.doc < r.doc) AND {near}"))
         .groupBy(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b"))
         .agg(F.count("*").alias("shared"))
     )
-    about = signed.select("doc", "n", "matches", (F.col("n") - F.size("prefix")).alias("rest")).distinct()
-    # Beyond their common prefix shingles, two sets share at most what follows one of the prefixes.
-    needed = F.greatest(
-        F.least("x.matches", "y.matches"),
-        F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest("x.rest", "y.rest"),
-    )
-    pairs = settled(
-        shared.join(about.alias("x"), F.col("a") == F.col("x.doc"))
-        .join(about.alias("y"), F.col("b") == F.col("y.doc"))
-        .where((F.col("shared") >= needed) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
-        .select("a", "b")
-    )
-    rest = _similar(texts, pairs, percent)
-    return rest if found is None else found.union(rest)
+    rest = _similar(texts, _promising(shared, signed, percent), percent)
+    return rest if tied is None else tied.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY) -> DataFrame:
