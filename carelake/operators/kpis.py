@@ -345,9 +345,9 @@ def provider_yoy_change(claims: DataFrame) -> DataFrame:
 
     df = _measures(claims.where(F.col("rndrng_npi").isNotNull() & F.col("year").isNotNull()), "rndrng_npi", "year")
     g = df.groupBy("rndrng_npi", "year").agg(
-        _sum("S").cast("double").alias("services"),
+        number(_sum("S")).alias("services"),
         _sum("P", "S").alias("paid_exact"),
-    ).withColumn("paid", F.col("paid_exact").cast("double"))
+    ).withColumn("paid", number("paid_exact"))
     w = Window.partitionBy("rndrng_npi").orderBy("year")
 
     def change(c: str):
@@ -384,11 +384,13 @@ def provider_procedure_mix_shift(claims: DataFrame) -> DataFrame:
     )
     g = df.groupBy("rndrng_npi", "year", "hcpcs_cd").agg(_sum("S").alias("s"))
     per_year = Window.partitionBy("rndrng_npi", "year")
+    wide = F.when(F.bool_or(F.col("s.wide").isNotNull()).over(per_year), F.sum(number("s")).over(per_year))
+    total = F.coalesce(wide, F.sum("s.exact").over(per_year).cast("double"))
     shares = g.select(
         "rndrng_npi",
         "year",
         "hcpcs_cd",
-        F.try_divide(F.col("s").cast("double"), _sum("s").over(per_year).cast("double")).alias("share"),
+        F.try_divide(number("s"), total).alias("share"),
     )
     years = g.select("rndrng_npi", "year").distinct()
     years = years.withColumn("prev_year", F.lag("year").over(Window.partitionBy("rndrng_npi").orderBy("year")))
