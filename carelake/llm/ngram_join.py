@@ -103,7 +103,8 @@ def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         chosen = np.unpackbits(shared.value).view(bool)
         for batch in batches:
             batch = batch[chosen[batch["slot"].to_numpy()]]
-            yield pd.DataFrame({"doc": batch["doc"], "shingles": [shingle_set(t).view(np.int64) for t in batch["text"]]})
+            if len(batch):
+                yield pd.DataFrame({"doc": batch["doc"], "shingles": [shingle_set(t).view(np.int64) for t in batch["text"]]})
 
     return texts.where("doc IS NOT NULL").withColumn("slot", slot).mapInPandas(sets, "doc long, shingles array<long>")
 
