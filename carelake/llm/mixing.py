@@ -67,6 +67,14 @@ def copies(rate: Column, key: Column) -> Column:
     return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("int")).cast("int")
 
 
+def mixed(docs: DataFrame, mix: Mix, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with each row as often as its text's rate asks for; all columns stay."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), letter_counts(F.col(text_col)).alias("letters"))
+    rows = rows.select("row", mix.shares(F.col("letters")).alias("shares"))
+    rows = rows.select("row", copies(mix.rate(F.col("shares")), F.col("row")[id_col]).alias("copies"))
+    return rows.select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*")
+
+
 def _classifier(measured: DataFrame, labelled: DataFrame, domains: list[str]) -> Mix:
     marks = labelled.where(F.col("domain").isin(domains) & F.col("id").isNotNull()).distinct()
     sums = [F.sum(F.col("letters")[k]).alias(str(k)) for k in range(len(LETTERS))]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.encoding import encode
 from carelake.llm.exact_dedup import exact_duplicates
-from carelake.llm.mixing import copies, fit_mix, labelled_languages, letter_counts
+from carelake.llm.mixing import fit_mix, labelled_languages, mixed
 from carelake.llm.ngram_join import near_duplicates
 from carelake.llm.tables import in_training_part, read, settled
 from carelake.llm.toxicity import score_toxicity
@@ -44,9 +44,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     labels = read(spark, sf_dir, "labels").select("doc_id")
     languages = labelled_languages(docs, labels).withColumnRenamed("doc_id", "id")
     mix, _ = fit_mix(docs.select(F.col("doc_id").alias("id"), "text"), languages)
-    rate = mix.rate(mix.shares(letter_counts(F.col("text"))))
-    rows = F.array_repeat(F.struct(*docs.columns), copies(rate, F.col("doc_id")))
-    return docs.select(F.explode(rows).alias("row")).select("row.*")
+    return mixed(docs, mix)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
