@@ -25,8 +25,8 @@ from carelake.llm.tables import in_training_part, read, settled
 MOST_EXAMPLES = 2000  # of each class
 MOST_TERMS = 512
 STEM = 4
-NEIGHBOURS = 15
-SURE = 3  # standard deviations by which a term's share must differ between the classes
+NEIGHBOURS = 5
+SURE = 4  # standard deviations by which a term's share must differ between the classes
 TOXIC_FROM = 0.7
 
 _BLOCK = 64
@@ -67,10 +67,12 @@ class ExampleIndex:
 
     def nearest(self, x: np.ndarray, skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Cosine and position of the nearest examples of each row, leaving out position ``skip``."""
-        starts = range(0, len(self.rows), _BLOCK)
-        bounds = x @ np.array([self.rows[s : s + _BLOCK].max(axis=0) for s in starts]).T
         near = np.full((len(x), NEIGHBOURS), -1.0)
         at = np.full((len(x), NEIGHBOURS), -1)
+        if not len(self.rows):
+            return near, at
+        starts = range(0, len(self.rows), _BLOCK)
+        bounds = x @ np.array([self.rows[s : s + _BLOCK].max(axis=0) for s in starts]).T
         for turn in np.argsort(-bounds, axis=1).T:  # each row opens its most promising block first
             open_ = np.flatnonzero((bounds[np.arange(len(x)), turn] > near[:, -1]) & (bounds[np.arange(len(x)), turn] > 0))
             if not len(open_):
