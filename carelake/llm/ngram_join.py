@@ -6,19 +6,22 @@ share m of them, so texts whose prefix would meet many others get a longer one a
 it more often before the whole sets are compared. How rare a shingle is comes from counts over
 all texts in a table of fixed size; it decides the order only, never a result.
 
-Texts with equal sets are joined once, as a class. Where a shingle sits in the prefix of very many
-classes, they are first compared with one of them, over a few passes; classes already connected
-need no further comparison with each other. All other pairs that share enough are compared.
+Texts with equal sets are joined once, as a class. Where a shingle sits in the prefix of many
+classes, they are first compared with the most typical of them, the one with the fewest shingles of
+its own; classes already connected need no further comparison with each other. All other pairs that
+share enough are candidates. A bit sketch of each set bounds how much two sets can have in common,
+and only pairs within that bound have their whole sets compared.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm.graph import components
@@ -31,7 +34,7 @@ _COUNTERS = 1 << 18
 _SLOTS = 1 << 23
 _MOST_MATCHES = 8
 _CROWD = 4
-_PASSES = 6
+_SKETCH = 1024  # bits
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -68,6 +71,15 @@ def _prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: int
     return int(matches[best]), shingles[order[: n - least + matches[best]]]
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Per range of hashes, whether it holds an odd number of shingles, as 64-bit words.
+
+    Two sketches differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    odd = np.bincount((shingles & np.uint64(_SKETCH - 1)).astype(np.int64), minlength=_SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _signed(texts: DataFrame, percent: int) -> DataFrame:
     counts = _shingle_counts(texts)
     usual = float(np.median(counts) + 4 * np.sqrt(np.median(counts)))  # what chance puts in a range
@@ -79,13 +91,14 @@ def _signed(texts: DataFrame, percent: int) -> DataFrame:
             for doc, text in zip(batch["doc"], batch["text"], strict=True):
                 found = shingle_set(text)
                 if not len(found):
-                    rows.append((doc, 0, None, 0, found.view(np.int64)))
+                    rows.append((doc, 0, None, 0, found.view(np.int64), None))
                     continue
                 matches, prefix = _prefix(found, shared.value, usual, percent)
-                rows.append((doc, len(found), hashlib.md5(found.tobytes()).digest(), matches, prefix.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc", "n", "same", "matches", "prefix"])
+                same = hashlib.md5(found.tobytes()).digest()
+                rows.append((doc, len(found), same, matches, prefix.view(np.int64), _sketch(found)))
+            yield pd.DataFrame(rows, columns=["doc", "n", "same", "matches", "prefix", "sketch"])
 
-    return settled(texts.mapInPandas(sign, "doc long, n long, same binary, matches int, prefix array<long>"))
+    return settled(texts.mapInPandas(sign, "doc long, n long, same binary, matches int, prefix array<long>, sketch array<long>"))
 
 
 def _sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -117,70 +130,60 @@ def _similar(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return settled(both.where(100 * shared >= percent * (F.size("left") + F.size("right") - shared)).select("a", "b"))
 
 
-def _promising(shared: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, shared) that have enough prefix shingles in common to be similar."""
-    about = signed.select("doc", "matches", "n", (F.col("n") - F.size("prefix")).alias("rest")).distinct()
+def _near(percent: int) -> str:
+    """Condition that two sets are close enough in size to be similar."""
+    return f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"
+
+
+def _promising(met: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, apart) of the rows (l, r) that may be similar by their prefixes and sketches."""
+    pairs = met.groupBy(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).agg(F.count("*").alias("shared"))
+    about = classes.select("doc", "matches", "n", (F.col("n") - F.size("prefix")).alias("rest"), "sketch")
+    both = pairs.join(about.alias("x"), F.col("a") == F.col("x.doc")).join(about.alias("y"), F.col("b") == F.col("y.doc"))
+    n = F.col("x.n") + F.col("y.n")
+    overlap = F.ceil(n * percent / (100 + percent))  # least overlap of similar sets of these sizes
     # Beyond their common prefix shingles, two sets share at most what follows one of the prefixes.
-    needed = F.greatest(
-        F.least("x.matches", "y.matches"),
-        F.ceil((F.col("x.n") + F.col("y.n")) * percent / (100 + percent)) - F.greatest("x.rest", "y.rest"),
-    )
-    pairs = shared.join(about.alias("x"), F.col("a") == F.col("x.doc")).join(about.alias("y"), F.col("b") == F.col("y.doc"))
-    return settled(pairs.where(F.col("shared") >= needed).select("a", "b"))
+    needed = F.greatest(F.least("x.matches", "y.matches"), overlap - F.greatest("x.rest", "y.rest"))
+    differ = [F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(_SKETCH // 64)]
+    apart = reduce(Column.__add__, differ)
+    return settled(both.where((F.col("shared") >= needed) & (apart <= n - 2 * overlap)).select("a", "b", apart.alias("apart")))
+
 
+def _around_typical(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b, apart) between the most typical document of a crowded shingle and the others."""
+    crowded = postings.where(F.col("met") > _CROWD)
+    common = crowded.groupBy("doc").agg((F.count("*") / F.first("n")).alias("typical"))
+    first = crowded.join(common, "doc").groupBy("token").agg(F.max(F.struct("typical", F.xxhash64("doc"), "doc", "n")).alias("r"))
+    stars = crowded.select("token", F.struct("doc", "n").alias("l")).join(first, "token")
+    return _promising(stars.where(f"l.doc != r.doc AND {_near(percent)}"), classes, percent)
 
-def _placed(postings: DataFrame, tied: DataFrame | None) -> DataFrame:
-    """Postings with the component that each document is known to be in, and its size."""
-    if tied is None:
-        return postings.withColumns({"part": F.col("doc"), "size": F.lit(1).cast("long")})
-    sizes = tied.groupBy("component").agg(F.count("*").alias("members"))
+
+def _across(postings: DataFrame, tied: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b, apart) between documents that are not known to be connected."""
+    sizes = tied.groupBy("component").agg(F.count("*").alias("size"))
     known = tied.join(sizes, "component").withColumnRenamed("node", "doc")
-    return postings.join(known, "doc", "left").select(
-        "token", "doc", "n", "met", F.coalesce("component", "doc").alias("part"), F.coalesce("members", F.lit(1)).alias("size")
+    placed = settled(
+        postings.join(known, "doc", "left").select(
+            "token", "doc", "n", F.coalesce("component", "doc").alias("part"), F.coalesce("size", F.lit(1)).alias("size")
+        )
     )
+    open_tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max(F.struct("size", "part"))["part"].alias("main"))
+    placed = placed.join(open_tokens.where("low != high").select("token", "main"), "token")
+    left, right = placed.where("part != main").alias("l"), placed.alias("r")
+    met = left.join(right, F.expr(f"l.token = r.token AND l.part != r.part AND (r.part = r.main OR l.doc < r.doc) AND {_near(percent)}"))
+    return _promising(met, classes, percent)
 
 
 def _links(texts: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Links between documents with different sets, enough of them to connect all that are similar."""
-    classes = signed.where("n > 0").groupBy("same").agg(F.min(F.struct("doc", "n", "prefix")).alias("c")).select("c.*")
-    by_token = Window.partitionBy("token")
-    postings = settled(
-        classes.select("doc", F.col("n").cast("int").alias("n"), F.explode("prefix").alias("token"))
-        .withColumn("met", F.count("*").over(by_token))
-        .where("met > 1")
-    )
-    near = f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"  # sets of other sizes cannot be similar
-    found, tied = None, None
-    for turn in range(_PASSES):
-        # One document stands for the crowd around a shingle; the others are compared with it.
-        first = F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc", "n", "part")).over(by_token)
-        stars = (
-            _placed(postings.where(F.col("met") > _CROWD), tied)
-            .select(F.struct("doc", "n", "part").alias("l"), first.alias("r"))
-            .where(f"l.part != r.part AND {near}")
-            .groupBy(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b"))
-            .agg(F.count("*").alias("shared"))
-        )
-        pairs = _promising(stars, signed, percent)
-        tried = pairs.count()
-        if not tried:
-            break
-        new = _similar(texts, pairs, percent)
-        found = new if found is None else tied.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)
-        tied = settled(components(found))
-        if new.count() * 10 < tried:  # what is left around common shingles is hardly ever similar
-            break
-
-    main = F.min(F.struct(-F.col("size"), "part")).over(by_token)["part"]
-    placed = settled(_placed(postings, tied).withColumn("main", main))
-    left, right = placed.where("part != main").alias("l"), placed.alias("r")
-    shared = (
-        left.join(right, F.expr(f"l.token = r.token AND l.part != r.part AND (r.part = r.main OR l.doc < r.doc) AND {near}"))
-        .groupBy(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b"))
-        .agg(F.count("*").alias("shared"))
-    )
-    rest = _similar(texts, _promising(shared, signed, percent), percent)
-    return rest if tied is None else tied.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest)
+    columns = F.struct("doc", F.col("n").cast("int").alias("n"), "matches", "prefix", "sketch")
+    classes = settled(signed.where("n > 0").groupBy("same").agg(F.min(columns).alias("c")).select("c.*"))
+    tokens = classes.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count("*").alias("met")).where("met > 1")
+    postings = settled(classes.select("doc", "n", F.explode("prefix").alias("token")).join(tokens, "token"))
+    found = _similar(texts, _around_typical(postings, classes, percent), percent)
+    tied = settled(components(found))
+    found = found.union(_similar(texts, _across(postings, tied, classes, percent), percent))
+    return found
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY) -> DataFrame:
