@@ -4,6 +4,9 @@ A piece may reach from one chunk into the next. How far it does is the state at
 chunk is a matrix: the best score from every state at its start to every state at its end. Matrices
 combine by adding along paths and keeping the best, in any grouping, so a text's boundary states
 follow from them alone. With both ends fixed, each chunk finds its own pieces.
+
+Models that do not sum scores have no such matrices. Their chunks end only where no piece can reach
+across, so a run of text without such a place stays in one chunk.
 """
 
 from __future__ import annotations
@@ -41,6 +44,17 @@ def chunks(own: Pieces, text: str, size: int = CHUNK) -> Iterator[tuple[int, str
         start, number, loose = end, number + 1, open_end
 
 
+def closed_chunks(own: Pieces, text: str, size: int = CHUNK) -> Iterator[tuple[int, str, int, bool]]:
+    """Cut a normalised text only where no piece can reach across; a chunk is longer if it must be."""
+    start, number = 0, 0
+    for edge, end in ((m.start(), m.end()) for m in own.unit.finditer(text)):
+        if end - start > size and edge > start:
+            yield number, text[start:edge], edge - start, False
+            start, number = edge, number + 1
+    if start < len(text):
+        yield number, text[start:], len(text) - start, False
+
+
 def transfer(own: Pieces, text: str, size: int, loose: bool) -> np.ndarray:
     """Best score from each state at the start of a chunk to each state at its end."""
     matrix = np.full((own.longest, own.longest), -np.inf)
@@ -72,9 +86,10 @@ def _encoded_chunks(texts: DataFrame, model: bytes) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = pieces(model)
+        split = chunks if own.summed else closed_chunks
         for batch in batches:
             for key, text in zip(batch["hash"], batch["text"], strict=True):
-                yield pd.DataFrame([(key, *c) for c in chunks(own, own.normal(text))], columns=["hash", "chunk", "text", "size", "loose"])
+                yield pd.DataFrame([(key, *c) for c in split(own, own.normal(text))], columns=["hash", "chunk", "text", "size", "loose"])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = pieces(model)
@@ -95,17 +110,21 @@ def _encoded_chunks(texts: DataFrame, model: bytes) -> DataFrame:
             yield batch[["hash", "chunk"]].assign(ids=[own.encode(text[start:end]) for text, start, end in rows])
 
     parts = texts.mapInPandas(cut, _CHUNKS).repartition("hash", "chunk")
-    states = (
-        parts.mapInPandas(score, "hash binary, chunk int, matrix array<double>")
-        .groupBy("hash")
-        .applyInPandas(fix, "hash binary, chunk int, entry int, leave int")
-    )
-    traced = parts.join(states, ["hash", "chunk"]).mapInPandas(trace, "hash binary, chunk int, ids array<int>")
+    if pieces(model).summed:
+        states = (
+            parts.mapInPandas(score, "hash binary, chunk int, matrix array<double>")
+            .groupBy("hash")
+            .applyInPandas(fix, "hash binary, chunk int, entry int, leave int")
+        )
+        parts = parts.join(states, ["hash", "chunk"])
+    else:
+        parts = parts.withColumns({"entry": F.lit(0), "leave": F.lit(0)})
+    traced = parts.mapInPandas(trace, "hash binary, chunk int, ids array<int>")
     return traced.groupBy("hash").agg(F.flatten(F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids"))
 
 
 def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_path: str | None = None) -> DataFrame:
-    """One row per row of ``docs``: id and ``ids``, the pieces of the best-scored cut of its text.
+    """One row per row of ``docs``: id and ``ids``, the pieces into which the model cuts its text.
 
     Null and empty texts have no pieces. A character outside the vocabulary becomes its bytes.
     """

@@ -1,8 +1,8 @@
-"""A SentencePiece vocabulary read as a unigram model: the best-scored cut of a text into pieces.
+"""A SentencePiece vocabulary, and the cut of a text into pieces that its model asks for.
 
-Scores are those in the model file. A file that was trained by merging pairs carries merge ranks as
-scores; it is used the same way, so its pieces and ids hold but the cut is the one with the best sum.
-Of equal sums, the cut whose last piece starts first wins, then the one before it, and so on.
+A unigram model cuts a text where the sum of scores is best. Of equal sums, the cut whose last piece
+starts first wins, then the one before it, and so on. Other models have rules of their own: one that
+was trained by merging pairs joins neighbours in the order of its merge ranks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import ahocorasick
 import sentencepiece
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, NormalizerSpec, TrainerSpec
 
 SPACE = "▁"
 _MOST_CACHED = 600_000
@@ -25,7 +26,9 @@ def read_model(path: str | None = None) -> bytes:
 
 
 class Pieces:
-    """Pieces of a model, found in a text with an Aho-Corasick automaton."""
+    """Pieces of a unigram model, found in a text with an Aho-Corasick automaton."""
+
+    summed = True  # the best cut follows from sums of scores
 
     def __init__(self, model: bytes) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -63,7 +66,7 @@ class Pieces:
         return self.unknown, tuple(self.bytes[b] for b in char.encode()) if self.bytewise else (self.model.unk_id(),)
 
     def count(self, text: str) -> int:
-        """Number of pieces in the best cut, carried along with the best score; nothing is traced back."""
+        """Number of pieces, counted once per unit."""
         total = 0
         for unit in self.unit.findall(text):
             n = self.counts.get(unit)
@@ -75,6 +78,7 @@ class Pieces:
         return total
 
     def _count(self, unit: str) -> int:
+        """Pieces in the best cut, carried along with the best score; nothing is traced back."""
         best, pieces = [0.0], [0]
         matches = self.longer.iter(unit)
         end, match = next(matches, (-1, None))
@@ -136,7 +140,27 @@ class Pieces:
         return best, back
 
 
+class RankedPieces(Pieces):
+    """Pieces of a model that does not sum scores; SentencePiece joins them by the model's own rule."""
+
+    summed = False
+
+    def __init__(self, model: bytes) -> None:
+        super().__init__(model)
+        plain = ModelProto.FromString(model)  # texts come normalised and must stay as they are
+        plain.normalizer_spec.CopyFrom(NormalizerSpec(name="identity", add_dummy_prefix=False, remove_extra_whitespaces=False))
+        self.plain = sentencepiece.SentencePieceProcessor(model_proto=plain.SerializeToString())
+
+    def _count(self, unit: str) -> int:
+        return len(self.plain.encode(unit))
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a normalised text."""
+        return self.plain.encode(text)
+
+
 @lru_cache(maxsize=2)
 def pieces(model: bytes) -> Pieces:
     """The pieces of a model, built once in each Python process."""
-    return Pieces(model)
+    unigram = ModelProto.FromString(model).trainer_spec.model_type == TrainerSpec.UNIGRAM
+    return Pieces(model) if unigram else RankedPieces(model)

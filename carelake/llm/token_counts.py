@@ -13,7 +13,7 @@ from carelake.llm.tables import read
 
 
 def count_tokens(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_path: str | None = None) -> DataFrame:
-    """One row per row of ``docs``: id and ``n_tokens``, the number of pieces of its best-scored cut.
+    """One row per row of ``docs``: id and ``n_tokens``, the number of pieces into which the model cuts its text.
 
     Null and empty texts have no tokens. A character outside the vocabulary counts as its bytes.
     """

@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -135,8 +136,34 @@ def test_encoding_spells_the_texts_and_counts_agree(spark):
     assert got[4].ids == own.encode(own.normal(giant))
 
 
-def test_chunks_combine_to_the_best_cut():
-    own, draw = pieces(read_model()), random.Random(9)
+def small_vocabulary(folder, kind):
+    """Path of a model that is trained on made-up words."""
+    path = str(folder / kind)
+    draw = random.Random(8)
+    stems = ["the", "in", "and", "er", "other", "here", "inner", "strand", "s"]
+    lines = [" ".join("".join(draw.choices(stems, k=draw.randint(1, 4))) for _ in range(12)) for _ in range(600)]
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(lines), model_prefix=path, model_type=kind, vocab_size=600, hard_vocab_limit=False,
+        byte_fallback=True, normalization_rule_name="identity", remove_extra_whitespaces=False, minloglevel=2,
+    )
+    return f"{path}.model"
+
+
+@pytest.mark.parametrize("kind", ["unigram", "bpe"])
+def test_ids_and_counts_are_those_of_the_model(spark, tmp_path, kind):
+    path = small_vocabulary(tmp_path, kind)
+    draw = random.Random(6)
+    texts = ["".join(draw.choice("theinanders  é\n") for _ in range(n)) for n in (*range(1, 200, 3), 70_000)]
+    texts += ["other strands and inner hands", "  two  spaces ", "日本語 🙂\t", "", "theinander" * 5000]
+    own = sentencepiece.SentencePieceProcessor(model_file=path)
+    want = {i: own.encode(t) for i, t in enumerate(texts)}
+    table = docs(spark, texts)
+    assert {r.doc_id: r.ids for r in encoding.encode(table, model_path=path).collect()} == want
+    assert {r.doc_id: r.n_tokens for r in token_counts.count_tokens(table, model_path=path).collect()} == {i: len(ids) for i, ids in want.items()}
+
+
+def test_chunks_combine_to_the_best_cut(tmp_path):
+    own, draw = pieces(read_model(small_vocabulary(tmp_path, "unigram"))), random.Random(9)
     for _ in range(40):
         text = own.normal("".join(draw.choice("theinanders") for _ in range(draw.randrange(1, 300))))
         parts = list(encoding.chunks(own, text, 40))
