@@ -1,17 +1,19 @@
 """Toxicity scores from the nearest labelled texts by TF-IDF cosine, with the texts as evidence.
 
-The labelled examples form a small inverted index in blocks; each block keeps the highest weight of
-every term. A text's terms and those maxima bound its cosine with all examples of a block, so most
-blocks are never opened, and the nearest examples found are exact. Their votes count by closeness
-and are turned into a probability on the examples themselves, each scored without itself.
-
-Terms are the first letters of words, so that inflected and compound forms meet. Of the terms of the
-examples, those that occur most unevenly in the two classes are indexed.
+All words of the labelled examples form an inverted index. Its posting lists are cut into blocks of
+examples, each with its highest weight. A text's words and those maxima bound its cosine with all
+examples of a block, so blocks that cannot hold a near example are never opened, and the nearest
+examples found are exact. Their votes count by closeness and are turned into a probability on the
+examples themselves, each scored without itself.
+
+A word weighs more the rarer it is and the more unevenly it occurs in the two classes of examples.
+Without the second factor, chance matches of rare harmless words outweigh the words that matter.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,135 +25,145 @@ from pyspark.sql import functions as F
 from carelake.llm.tables import in_training_part, read, settled
 
 MOST_EXAMPLES = 2000  # of each class
-MOST_TERMS = 512
-STEM = 4
 NEIGHBOURS = 5
-SURE = 4  # standard deviations by which a term's share must differ between the classes
 TOXIC_FROM = 0.7
 
 _BLOCK = 64
+_OPENED_FIRST = 4
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def _stems(text: str | None) -> dict[str, int]:
-    """How often each stem occurs in the whole text."""
-    counts: dict[str, int] = {}
-    for word in _WORD.findall((text or "").lower()):
-        stem = word[:STEM]
-        counts[stem] = counts.get(stem, 0) + 1
-    return counts
+def _words(text: str | None) -> Counter[str]:
+    """How often each word occurs in the whole text."""
+    return Counter(_WORD.findall((text or "").lower()))
+
+
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions of the ranges with these starts and sizes, one range after the other."""
+    ends = np.cumsum(size)
+    return np.arange(size.sum()) + np.repeat(start - ends + size, size)
 
 
 @dataclass
 class ExampleIndex:
-    """Unit TF-IDF rows of the examples in blocks, and what turns votes into a score."""
+    """Posting lists of the examples' unit TF-IDF vectors, and what turns votes into a score."""
 
     terms: dict[str, int]
-    weights: np.ndarray  # inverse document frequency of each term
-    rows: np.ndarray  # examples x terms
+    weights: np.ndarray  # of each term
     toxic: np.ndarray
     ids: np.ndarray
     votes: np.ndarray  # share of toxic votes, rising
     score: np.ndarray  # probability at each of these shares
 
-    def vectors(self, texts: list[str | None]) -> np.ndarray:
-        """Unit TF-IDF rows; a text without indexed terms is a row of zeros."""
-        x = np.zeros((len(texts), len(self.terms)))
-        for row, text in zip(x, texts, strict=True):
-            for stem, n in _stems(text).items():
-                at = self.terms.get(stem)
-                if at is not None:
-                    row[at] = 1 + np.log(n)
-        x *= self.weights
-        return x / np.maximum(np.sqrt((x * x).sum(axis=1, keepdims=True)), 1e-300)
-
-    def nearest(self, x: np.ndarray, skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Cosine and position of the nearest examples of each row, leaving out position ``skip``."""
-        near = np.full((len(x), NEIGHBOURS), -1.0)
-        at = np.full((len(x), NEIGHBOURS), -1)
-        if not len(self.rows):
-            return near, at
-        starts = range(0, len(self.rows), _BLOCK)
-        bounds = x @ np.array([self.rows[s : s + _BLOCK].max(axis=0) for s in starts]).T
-        for turn in np.argsort(-bounds, axis=1).T:  # each row opens its most promising block first
-            open_ = np.flatnonzero((bounds[np.arange(len(x)), turn] > near[:, -1]) & (bounds[np.arange(len(x)), turn] > 0))
-            if not len(open_):
-                break
-            for block in np.unique(turn[open_]):
-                own = open_[turn[open_] == block]
-                s = block * _BLOCK
-                found = x[own] @ self.rows[s : s + _BLOCK].T
-                places = np.broadcast_to(np.arange(s, s + found.shape[1]), found.shape)
-                if skip is not None:
-                    found = np.where(places == skip[own, None], -1.0, found)
-                both, where = np.hstack((near[own], found)), np.hstack((at[own], places))
-                best = np.argsort(-both, axis=1, kind="stable")[:, :NEIGHBOURS]
-                near[own], at[own] = np.take_along_axis(both, best, 1), np.take_along_axis(where, best, 1)
-        return near, at
+    def vector(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of a text's unit vector; both are empty for a text without indexed terms."""
+        found = [(k, n) for word, n in words.items() if (k := self.terms.get(word)) is not None]
+        terms, n = np.array(found, np.int64).reshape(-1, 2).T
+        x = (1 + np.log(n)) * self.weights[terms]
+        return terms, x / max(np.sqrt(x @ x), 1e-300)
+
+    def post(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        """Build the posting lists from the examples' vectors."""
+        example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
+        term, weight = (np.concatenate([v[i] for v in vectors]) for i in (0, 1))
+        order = np.lexsort((example, term))
+        term, self.example, self.weight = term[order], example[order], weight[order]
+        place = term * (len(vectors) // _BLOCK + 1) + self.example // _BLOCK
+        begin = np.flatnonzero(np.diff(place, prepend=-1))
+        self.begin = np.append(begin, len(place))  # of each block of a list
+        self.block = self.example[begin] // _BLOCK
+        self.top = np.maximum.reduceat(self.weight, begin) if len(begin) else self.weight
+        self.first = np.searchsorted(term[begin], np.arange(len(self.terms) + 1))  # block of each term
+
+    def nearest(self, vector: tuple[np.ndarray, np.ndarray], skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Cosine and position of the nearest examples, leaving out position ``skip``; 0 where there is none."""
+        terms, x = vector
+        size = self.first[terms + 1] - self.first[terms]
+        lists, x = _ranges(self.first[terms], size), np.repeat(x, size)
+        block = self.block[lists]
+        blocks = len(self.ids) // _BLOCK + 1
+        bounds = np.bincount(block, x * self.top[lists], blocks)
+        cosines = np.zeros(max(blocks * _BLOCK, NEIGHBOURS))
+        closed = bounds > 0
+        promising = np.zeros(blocks, bool)
+        promising[np.argsort(-bounds, kind="stable")[:_OPENED_FIRST]] = True
+        for _ in range(2):  # the best blocks, then all that may hold a nearer example
+            opened = (closed & promising)[block]
+            start = self.begin[lists[opened]]
+            size = self.begin[lists[opened] + 1] - start
+            posts = _ranges(start, size)
+            cosines += np.bincount(self.example[posts], np.repeat(x[opened], size) * self.weight[posts], len(cosines))
+            if skip is not None:
+                cosines[skip] = 0
+            closed &= ~promising
+            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
+            promising = bounds >= least * (1 - 1e-9)
+        at = np.flatnonzero(cosines >= least) if least > 0 else np.flatnonzero(cosines)
+        at = at[np.argsort(-cosines[at], kind="stable")][:NEIGHBOURS]
+        near = np.zeros(NEIGHBOURS)
+        near[: len(at)] = cosines[at]
+        return near, np.append(at, np.zeros(NEIGHBOURS - len(at), np.int64))
 
     def toxic_votes(self, near: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Share of the neighbours' votes that say toxic; each counts by the square of its cosine."""
-        votes = np.where(near > 0, near, 0) ** 2
+        votes = near**2
         total = votes.sum(axis=1)
         return np.where(total > 0, (votes * self.toxic[at]).sum(axis=1) / np.maximum(total, 1e-300), 0)
 
 
+def _unevenness(share: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many standard deviations a term's shares of the two classes (rows) lie apart."""
+    sizes = np.maximum(sizes, 1)
+    both = np.minimum(sizes @ share / sizes.sum(), 1 - 0.5 / sizes.sum())
+    return np.abs(share[1] - share[0]) / np.sqrt(both * (1 - both) * (1 / sizes).sum())
+
+
 def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     """Index examples out of ``docs`` (id, text) by ``labels`` (id, toxic).
 
     How rare a term is comes from all documents.
     """
     picked = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(MOST_EXAMPLES) for c in (0, 1)]
-    chosen = settled(docs.join(F.broadcast(picked[0].union(picked[1])), "id"))  # a few thousand ids
+    chosen = docs.join(F.broadcast(settled(picked[0].union(picked[1]))), "id")  # a few thousand ids
 
-    def stems(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [_stems(text) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "stems": [list(f) for f in found]})
-
-    seen = chosen.mapInPandas(stems, "toxic int, stems array<string>").select("toxic", F.explode("stems").alias("stem"))
-    sizes = dict(map(tuple, chosen.groupBy("toxic").count().collect()))
-    clean, toxic = (F.count_if(F.col("toxic") == c) / max(sizes.get(c, 0), 1) for c in (0, 1))
-    both = F.count("*") / max(sum(sizes.values()), 1)
-    spread = both * (1 - both) * sum(1 / max(sizes.get(c, 0), 1) for c in (0, 1))
-    # Far more uneven than chance makes one of some thousand stems, and the most uneven ones first.
-    picked = (
-        seen.groupBy("stem")
-        .agg((toxic - clean).alias("gap"), both.alias("both"), spread.alias("spread"))
-        .where(F.col("gap") ** 2 > SURE**2 * F.col("spread"))
-        .orderBy(F.desc(F.col("gap") ** 2 / F.col("both")), "stem")
-        .limit(MOST_TERMS)
-    )
-    terms = {row["stem"]: k for k, row in enumerate(picked.collect())}
+            found = [_words(text) for text in batch["text"]]
+            yield batch[["id", "toxic"]].assign(words=[" ".join(f) for f in found], n=[list(f.values()) for f in found])
+
+    rows = chosen.mapInPandas(counted, "id long, toxic int, words string, n array<int>").collect()
+    examples = sorted(((r["toxic"], r["words"].split(), r["n"], r["id"]) for r in rows), key=lambda r: (r[0], sorted(r[1]), r[3]))
+    terms = {word: k for k, word in enumerate(sorted({word for e in examples for word in e[1]}))}
+    toxic, ids = np.array([e[0] for e in examples], np.int64), np.array([e[3] for e in examples], np.int64)
+    index = ExampleIndex(terms, np.zeros(len(terms)), toxic, ids, np.zeros(1), np.zeros(1))
+    if not examples:
+        return index
 
     def frequency(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, rows = np.zeros(len(terms), np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                found = [terms[s] for s in _stems(text) if s in terms]
-                total[found] += 1
+                total[[terms[w] for w in set(_WORD.findall((text or "").lower())) if w in terms]] += 1
             rows += len(batch)
-        yield pd.DataFrame({"term": np.arange(-1, len(terms)), "n": [rows, *total]})
-
-    counted = docs.select("text").mapInPandas(frequency, "term int, n long").groupBy("term").agg(F.sum("n"))
-    counts = dict(map(tuple, counted.collect()))
-    weights = np.array([np.log((1 + counts[-1]) / (1 + counts[k])) + 1 for k in range(len(terms))])
-
-    index = ExampleIndex(terms, weights, np.zeros((0, len(terms))), np.zeros(0), np.zeros(0, int), np.zeros(1), np.zeros(1))
-
-    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["id", "toxic"]].assign(row=list(index.vectors(list(batch["text"]))))
-
-    rows = sorted(chosen.mapInPandas(vectors, "id long, toxic int, row array<double>").collect(), key=lambda r: (r["row"], r["id"]))
-    if rows:  # examples of similar terms share a block
-        index.rows = np.array([r["row"] for r in rows])
-        index.toxic, index.ids = np.array([r["toxic"] for r in rows], float), np.array([r["id"] for r in rows])
-        _calibrate(index, dict(map(tuple, labels.groupBy("toxic").count().collect())))
+        seen = np.flatnonzero(total)
+        yield pd.DataFrame({"term": np.append(seen, -1), "n": np.append(total[seen], rows)})
+
+    per_term = docs.select("text").mapInPandas(frequency, "term int, n long").groupBy("term").agg(F.sum("n"))
+    counts = np.zeros(len(terms) + 1)
+    for k, n in per_term.toLocalIterator():
+        counts[k] = n  # the number of documents comes last
+    sizes, share = np.bincount(toxic, minlength=2), np.zeros((2, len(terms)))
+    for c, words, _, _ in examples:
+        share[c, [terms[w] for w in words]] += 1 / sizes[c]
+    index.weights = (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1) * _unevenness(share, sizes)
+
+    vectors = [index.vector(dict(zip(words, n, strict=True))) for _, words, n, _ in examples]
+    index.post(vectors)
+    _calibrate(index, vectors, dict(map(tuple, labels.groupBy("toxic").count().collect())))
     return index
 
 
-def _calibrate(index: ExampleIndex, labelled: dict[int, int]) -> None:
+def _calibrate(index: ExampleIndex, vectors: list[tuple[np.ndarray, np.ndarray]], labelled: dict[int, int]) -> None:
     """Fit the share of toxic labels over the share of toxic votes, never falling.
 
     Examples weigh as much as the labelled texts that they stand for.
@@ -159,7 +171,7 @@ def _calibrate(index: ExampleIndex, labelled: dict[int, int]) -> None:
     weight = np.zeros(len(index.toxic))
     for toxic, n in labelled.items():
         weight[index.toxic == toxic] = n / max((index.toxic == toxic).sum(), 1)
-    votes = index.toxic_votes(*index.nearest(index.rows, skip=np.arange(len(index.rows))))
+    votes = index.toxic_votes(*map(np.array, zip(*(index.nearest(v, skip=k) for k, v in enumerate(vectors)), strict=True)))
     pools: list[list[float]] = []  # votes, weight of toxic labels, weight
     for at in np.argsort(votes, kind="stable"):
         pools.append([votes[at] * weight[at], index.toxic[at] * weight[at], weight[at]])
@@ -181,21 +193,25 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id",
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     labels = examples.select(F.col(id_col).alias("id"), F.col(toxic_col).cast("int").alias("toxic"))
     index = build_index(texts, labels.where("id IS NOT NULL AND toxic IN (0, 1)").distinct())
-    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by the numbers of examples and terms
+    shared = docs.sparkSession.sparkContext.broadcast(index)  # bounded by the number of examples
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = shared.value
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.iloc[start : start + 1000]
-                near, at = index.nearest(index.vectors(list(part["text"])))
-                scores = np.interp(index.toxic_votes(near, at), index.votes, index.score) if len(index.rows) else np.zeros(len(part))
+                near, at = np.zeros((len(part), NEIGHBOURS)), np.zeros((len(part), NEIGHBOURS), np.int64)
+                scores = np.zeros(len(part))
+                if len(index.ids):
+                    for k, text in enumerate(part["text"]):
+                        near[k], at[k] = index.nearest(index.vector(_words(text)))
+                    scores = np.interp(index.toxic_votes(near, at), index.votes, index.score)
                 yield pd.DataFrame(
                     {
                         "id": part["id"],
                         "score": scores,
                         "predicted": (scores >= TOXIC_FROM).astype(int),
-                        "evidence": [list(index.ids[a[n > 0]]) for a, n in zip(at, near, strict=True)],
+                        "evidence": [index.ids[a[n > 0]] for a, n in zip(at, near, strict=True)],
                     }
                 )
 

@@ -187,6 +187,37 @@ def test_scores_hold_on_labels_not_learned_from(spark, module, score, column):
     assert len(odd) == 3 and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_a_word_of_few_toxic_examples_counts(spark):
+    # Made-up insults; "grobian" and the harmless "grobianism" begin alike.
+    draw = random.Random(2)
+    plain = ["table", "window", "garden", "river", "grobianism", "letter"]
+    texts = [" ".join(draw.choices(plain, k=6)) for _ in range(100)]
+    texts += [" ".join([*draw.choices(plain, k=5), "grobian" if k < 7 else "idiot"]) for k in range(100)]
+    texts += ["river garden grobian letter", "river garden grobianism letter"]
+    table = docs(spark, texts)
+    labels = table.where("doc_id < 200").select("doc_id", (F.col("doc_id") >= 100).cast("int").alias("toxic"))
+    got = {r.doc_id: r for r in toxicity.score_toxicity(table, labels).where("doc_id >= 200").collect()}
+    assert (got[200].predicted, got[201].predicted) == (1, 0)
+    assert set(got[200].evidence) <= set(range(100, 107))
+
+
+def test_nearest_examples_equal_all_pairs():
+    draw = np.random.default_rng(4)
+    index = toxicity.ExampleIndex({str(k): k for k in range(300)}, draw.random(300), np.zeros(500, int), np.arange(500), np.zeros(1), np.zeros(1))
+    texts = [{str(k): int(n) for k, n in zip(draw.zipf(1.3, 9) % 300, draw.integers(1, 5, 9), strict=True)} for _ in range(500)]
+    vectors = [index.vector(t) for t in texts]
+    index.post(vectors)
+    rows = np.zeros((500, 300))
+    for row, (terms, x) in zip(rows, vectors, strict=True):
+        row[terms] = x
+    for k, vector in enumerate(vectors):
+        want = rows @ rows[k]
+        want[k] = 0
+        near, at = index.nearest(vector, skip=k)
+        assert near == pytest.approx(np.sort(want)[::-1][: toxicity.NEIGHBOURS])
+        assert want[at[near > 0]] == pytest.approx(near[near > 0])
+
+
 def test_the_pipeline_keeps_one_of_each_text(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     table = spark.read.parquet(f"{folder}/documents.parquet")
