@@ -1,4 +1,6 @@
-"""Secrets in texts: long tokens, of which a random forest removes those that only look random.
+"""Secrets in texts: long tokens and all values that are assigned to a secret's name.
+
+A random forest removes those that only look like secrets.
 
 Findings in published key formats or in an assignment to a secret's name are labelled as secrets,
 plain words and numbers as harmless. The forest learns from a bounded sample of them, or from the
@@ -24,8 +26,16 @@ ACCEPT_FROM = 0.5
 _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 # Access keys of cloud, code hosting, chat and payment services.
 _FORMATS = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]+|[sr]k_live_[A-Za-z0-9]+)$"
-_ASSIGNED = r"(?i)(password|passwd|secret|token|api_?key|credential)s?\s*[=:]\s*[\"']?$"
+_SECRET = r"(?i:password|passwd|secret|token|api_?key|credential)s?[\"']?\s{0,9}(?:=>|:=|[=:])\s{0,9}"
+_ASSIGNED = _SECRET + r"[\"']?$"
+# A quoted value goes on to its closing quote, another one to white space, without the punctuation of the text around it.
+_VALUE = (
+    rf"(?<=[=:>\s]\")(?<={_SECRET}\")(?:[^\"\\\n]|\\.)++"
+    rf"|(?<=[=:>\s]')(?<={_SECRET}')(?:[^'\\\n]|\\.)++"
+    rf"|(?<=[=:>\s])(?<={_SECRET})(?![=>\"'])(?:(?!&\w{{1,40}}=)[^\s\"']|[\"'](?=\w))+(?<![.,;:)\]}}])"
+)
 _HARMLESS = r"^([A-Z]?[a-z]+|[0-9]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+_NUMBER = r"^[0-9.,]{1,7}$"  # such as a number of tokens
 _NAMES = r"(?i)(password|passwd|secret|token|key|credential|auth|login)"
 _SAMPLES = r"(?i)(test|example|sample|mock|fixture|doc)"
 
@@ -33,11 +43,11 @@ FEATURES = ("length", "switches", "digits", "upper", "distinct", "covered", "nam
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str | None) -> DataFrame:
-    """Every long token with its place, the text around it and its path."""
+    """Every long token and every value of a secret's name with its place, the text around it and its path."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     path = F.col(path_col) if path_col else F.lit("")
     found = F.transform(
-        matches(text, _TOKEN),
+        matches(text, f"{_VALUE}|{_TOKEN}"),
         lambda s: F.struct(
             s["start"].alias("start"),
             s["end"].alias("end"),
@@ -69,7 +79,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
 
 def label_by_format(found: DataFrame) -> DataFrame:
     """Add ``label``: 1 for certain secrets, 0 for plain words, numbers and UUIDs, null for the rest."""
-    secret = F.col("value").rlike(_FORMATS) | (F.col("before").rlike(_ASSIGNED) & F.col("value").rlike("[0-9]"))
+    secret = F.col("value").rlike(_FORMATS) | (F.col("before").rlike(_ASSIGNED) & F.col("value").rlike("[0-9]") & ~F.col("value").rlike(_NUMBER))
     return found.withColumn("label", F.when(secret, 1.0).when(F.col("value").rlike(_HARMLESS), 0.0))
 
 

@@ -112,6 +112,24 @@ def test_secrets_are_told_from_long_words(spark):
     assert secrets.find_secrets(table.limit(0)).isEmpty()
 
 
+def test_assigned_secrets_are_found_whole(spark):
+    # Made-up passwords and keys.
+    draw = random.Random(5)
+    short = ["hV7!kq2$", "x9.Rt@4z-Lm2", "p4ss w0rd! 88", "Zk3&vb'8Qe", "correct1horse!battery2staple"]
+    forms = ["password = {}", "password: {}, then", 'passwd="{}"', "{{'secret': '{}'}}", "see (token={})."]
+    texts, want = [], []
+    for secret in short:
+        for form in forms:
+            if (" " in secret and not re.search("[\"']{}", form)) or ("'" in secret and "'{}" in form):
+                continue  # such a value needs other quotes
+            texts.append("some incomprehensibilities, " + form.format(secret))
+            want.append(secret)
+    keys = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(40)]
+    texts += [f'incomprehensibilities token = "{k}"' for k in keys] + ["the password: required for incomprehensibilities, tokens: 512"] * 5
+    got = secrets.find_secrets(docs(spark, texts), path_col=None).collect()
+    assert sorted((r.doc_id, texts[r.doc_id][r.start : r.end]) for r in got) == list(enumerate(want + keys))
+
+
 def test_mixing_meets_the_weights(spark):
     texts = ["the house with white windows"] * 60 + ["größere Häuser für schöne Bäume"] * 20 + [None, ""]
     table = docs(spark, texts)
