@@ -44,7 +44,7 @@ _CODES, _UP, _DOWN = _byte_codes(), _powers(_BASE), _powers(_INVERSE)
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash per word, in order. A text is read in windows of 1 MB, so memory stays bounded."""
     data = np.frombuffer((text or "").encode(), np.uint8)
-    out, done = [], 0
+    out, done, begun, length = [], 0, _CODES[:0], 0  # the last two: a word longer than its window, so far
     while done < len(data):
         part = data[done : done + _WINDOW]
         gap = _SPACE[part]
@@ -56,8 +56,17 @@ def word_hashes(text: str | None) -> np.ndarray:
         start, end = edges[::2], edges[1::2]
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_CODES[part] * _UP[: len(part)], out=sums[1:])
-        out.append(_mix((sums[end] - sums[start]) * _DOWN[start]))
+        words = (sums[end] - sums[start]) * _DOWN[start]
+        if length and gap[0]:
+            words = np.concatenate((begun, words))
+        elif length:
+            words[:1] = begun + words[:1] * np.uint64(pow(_BASE, length, 2**64))
         done += len(part)
+        if done < len(data) and not gap.any():
+            begun, length = words, length + len(part)
+        else:
+            out.append(_mix(words))
+            length = 0
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 

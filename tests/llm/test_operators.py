@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from carelake.llm import embedding_dedup, encoding, exact_dedup, mixing, ngram_join, personal_data, quality, secrets, token_counts, toxicity
 from carelake.llm.pieces import pieces, read_model
+from carelake.llm.shingles import word_hashes
 from carelake.llm.tables import in_training_part
 
 DOCS = "doc_id long, text string, component string, n int"  # the last two clash with names used inside
@@ -57,6 +58,14 @@ def test_near_duplicates_equal_all_pairs(spark, corpus):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("size", [1 << 20, 3 << 20, (5 << 19) + 7])
+def test_a_word_of_any_length_is_one_word(size):
+    long = "abcdefg" * (size // 7) + "x" * (size % 7)
+    alone, among = word_hashes(long), word_hashes(f"one {long} two {long}")
+    assert len(alone) == 1 and len(among) == 4
+    assert alone[0] == among[1] == among[3] != word_hashes(long[:-1] + "y")[0]
+
+
 def test_exact_duplicates_keep_the_longest_then_the_first(spark):
     texts = ["a b", "ab", " a b", "c", None, "", "\n"]
     got = exact_dedup.exact_duplicates(docs(spark, texts)).collect()
