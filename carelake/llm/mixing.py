@@ -24,8 +24,8 @@ MOST_STEPS = 100
 
 
 def letter_counts(text: Column) -> Column:
-    """How often each of ``LETTERS`` occurs."""
-    text = F.coalesce(text, F.lit(""))
+    """How often each of ``LETTERS`` occurs, as a small letter or a capital."""
+    text = F.lower(F.coalesce(text, F.lit("")))
     return F.array(*(F.length(text) - F.length(F.replace(text, F.lit(c), F.lit(""))) for c in LETTERS))
 
 

@@ -150,6 +150,12 @@ def test_mixing_meets_the_weights(spark):
     assert mixing.mixing_rates(table.limit(0), labelled).isEmpty()
 
 
+def test_capitals_tell_the_language_too(spark):
+    table = docs(spark, ["größere Häuser, où êtes", "GRÖßERE HÄUSER, OÙ ÊTES"])
+    small, capital = (r.n for r in table.select(mixing.letter_counts(F.col("text")).alias("n")).collect())
+    assert small == capital and sum(small) > 0
+
+
 def test_encoding_spells_the_texts_and_counts_agree(spark):
     draw = random.Random(4)
     giant = "".join(draw.choice("theinander é\n") for _ in range(90_000))
