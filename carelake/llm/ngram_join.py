@@ -11,6 +11,9 @@ classes, they are first compared with the most typical of them, the one with the
 its own; classes already connected need no further comparison with each other. All other pairs that
 share enough are candidates. A bit sketch of each set bounds how much two sets can have in common,
 and only pairs within that bound have their whole sets compared.
+
+The result is groups. How many near copies a text has is not known, because texts of one group are
+not all compared with each other.
 """
 
 from __future__ import annotations
