@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans.workspace import shared_root
+from carelake.plans.workspace import new_run_dir, shared_root
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,13 @@ def in_training_part(doc_id: str | Column) -> Column:
     """Whether labels of this id may be learned from; the other third is kept for evaluation."""
     c = F.col(doc_id) if isinstance(doc_id, str) else doc_id
     return F.crc32(F.coalesce(c.cast("string"), F.lit("")).cast("binary")) % 3 != 1
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet into the session's shared folder, and read from there.
+
+    Takes less room than ``settled`` where rows hold long arrays or texts.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
