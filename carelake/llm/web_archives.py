@@ -24,7 +24,6 @@ from carelake.plans.workspace import new_run_dir
 
 SMALLEST_SHARED = 100  # bytes; smaller payloads are written each time
 
-_ARCHIVE = 1 << 25  # bytes of payload in an archive, about
 _RANGE = 500_000  # captures that one task merges, about
 _END = "\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -52,7 +51,7 @@ def write_archives(
     pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", body_col: str = "html", time_col: str | None = None,
     captured_at: dt.datetime = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc),
 ) -> None:
-    """Write one WARC record per page into compressed archives in a new folder.
+    """Write one WARC record per page into compressed archives in a new folder, one for each task.
 
     The payload is the text in UTF-8, nothing for null. Of equal payloads of at least 100 bytes, that of the
     smallest id is written; the others become revisits. Repeated rows with that id are all written. A page without
@@ -62,8 +61,6 @@ def write_archives(
     body = F.coalesce(F.col(body_col).cast("binary"), F.lit("").cast("binary"))
     own = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("url"), at.alias("at"), body.alias("body"))
     own = own.withColumn("digest", F.sha2("body", 256)).withColumn("capture", F.concat_ws(" ", "digest", "id"))
-    total = own.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    dealt = own.repartition(1 + total // _ARCHIVE, "capture")
     first = F.col("first").cast("string")
 
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("body").cast("string"), F.lit(_END))
@@ -79,7 +76,7 @@ def write_archives(
         ("Content-Type", F.lit("application/http;msgtype=response")),
         ("Content-Length", F.octet_length("text").cast("string")),
     )
-    records = dealt.join(_first_holders(own), "capture", "left").withColumn("text", text)
+    records = own.join(_first_holders(own), "capture", "left").withColumn("text", text)
     # Records end with two empty lines, which is what separates the rows of a text file here.
     records.select(F.concat(F.lit("WARC/1.1\r\n"), header, F.lit(_END), "text")).write.option("lineSep", _END).option("compression", "gzip").text(folder)
 

@@ -10,7 +10,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.llm import web_archives
 from carelake.llm.web_archives import LoserTree, capture_history, records, url_key, write_archives
 
 PAGES = "page_id long, url string, html string, at timestamp, digest string, id int"  # the last two clash with names used inside
@@ -25,10 +24,9 @@ def pages():
     return [(draw.randrange(2**40) if i else 9, draw.choice(urls), body) for i, body in enumerate(bodies * 3)]
 
 
-def test_round_trip(spark, pages, tmp_path, monkeypatch):
-    monkeypatch.setattr(web_archives, "_ARCHIVE", 1_000_000)  # several archives
+def test_round_trip(spark, pages, tmp_path):
     rows = [(*p, None, "x", 1) for p in pages]
-    write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / "new"), time_col="at")
+    write_archives(spark.createDataFrame(rows, PAGES).repartition(5), str(tmp_path / "new"), time_col="at")
     got = capture_history(spark, str(tmp_path / "new")).collect()
     lowest = {}
     for i, _, body in pages:
