@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import heapq
@@ -26,7 +27,7 @@ def pages():
 
 def test_round_trip(spark, pages, tmp_path):
     rows = [(*p, None, "x", 1) for p in pages]
-    write_archives(spark.createDataFrame(rows, PAGES).repartition(5), str(tmp_path / "new"), time_col="at")
+    write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / "new"), time_col="at")
     got = capture_history(spark, str(tmp_path / "new")).collect()
     lowest = {}
     for i, _, body in pages:
@@ -40,8 +41,16 @@ def test_round_trip(spark, pages, tmp_path):
         shown = url and url.replace("\r", "%0D").replace("\n", "%0A")
         want.append((f"<urn:capture:{i}>", shown, *kind, len(payload), hashlib.sha256(payload).hexdigest()))
     assert sorted((r[2:8] for r in got), key=str) == sorted(want, key=str)
+
+
+def test_history_is_in_order_over_several_crawls(spark, pages, tmp_path):
+    for day in (3, 1, 2):
+        rows = [(*p, dt.datetime(2026, 1, day, i % 5), "x", 1) for i, p in enumerate(pages)]
+        write_archives(spark.createDataFrame(rows, PAGES), str(tmp_path / str(day)), time_col="at")
+    got = capture_history(spark, str(tmp_path / "*")).collect()
     keys = [(r.url_key, r.captured_at, r.capture_id) for r in got]
-    assert keys == sorted(keys) and len({r.archive for r in got}) > 1
+    assert len(keys) == 3 * len(pages) and len({r.archive for r in got}) >= 3
+    assert keys == sorted(keys)
 
 
 def test_payloads_are_in_the_archives(spark, pages, tmp_path):
