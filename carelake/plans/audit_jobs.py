@@ -48,3 +48,9 @@ def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Warnings and failures from both audit logs."""
     api, db = audit_logs(spark, root)
     return audit.quality_alerts(audit.audit_history(api, db)).orderBy("run_at", "source", "job_run_id")
+
+
+def quality_runs_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly health of both quality jobs, months without runs included."""
+    api, db = audit_logs(spark, root)
+    return audit.runs_monthly(audit.api_history(api).unionByName(audit.db_history(db)))

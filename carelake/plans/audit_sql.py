@@ -47,3 +47,26 @@ FROM db_quality_audit
 """
 
 AUDIT_STREAM_ALERTS = QUALITY_ALERTS
+
+QUALITY_RUNS_MONTHLY = HISTORY_CTE + """
+, r AS (
+  SELECT *, CAST(timezone('UTC', run_at) AS DATE) AS day,
+    CASE WHEN source = 'api' THEN status WHEN quality_score < 80 THEN 'FAILED' WHEN quality_score < 95 THEN 'WARNING' END AS level
+  FROM history
+), days AS (
+  SELECT source, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM r GROUP BY source
+), gaps AS (
+  SELECT source, CAST(date_trunc('month', day) AS DATE) AS month,
+    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.source = days.source AND r.day = days.day)) AS days_without_run
+  FROM days GROUP BY ALL
+), m AS (
+  SELECT source, CAST(date_trunc('month', day) AS DATE) AS month, count(*) AS runs,
+    count(*) FILTER (WHERE level = 'WARNING') AS w, count(*) FILTER (WHERE level = 'FAILED') AS f,
+    sum(records_processed) AS p, sum(records_passed) AS ok, sum(records_failed) AS bad, min(quality_score) AS low
+  FROM r GROUP BY ALL
+)
+SELECT source, month, coalesce(runs, 0) AS runs, coalesce(w, 0) AS warning_runs, coalesce(f, 0) AS failed_runs,
+  CAST(coalesce(p, 0) AS BIGINT) AS records_processed, CAST(coalesce(bad, 0) AS BIGINT) AS records_failed,
+  100.0 * CAST(ok AS DOUBLE) / nullif(p, 0) AS pass_pct, low AS lowest_score, days_without_run
+FROM gaps LEFT JOIN m USING (source, month)
+"""

@@ -54,8 +54,8 @@ def parquet_replace_partition(df: DataFrame, path: str, by: str, value) -> None:
     df.drop(by).write.mode("overwrite").parquet(partition_dir(path, by, value))
 
 
-def landing_write(df: DataFrame, path: str, fmt: str = "parquet", compression: str = "none") -> None:
-    """Land rows as CSV (with a header; NULL as an empty field) or Parquet, gzip or uncompressed."""
+def landing_write(df: DataFrame, path: str, fmt: str = "parquet", compression: str = "none", header: bool = True) -> None:
+    """Land rows as CSV (NULL as an empty field) or Parquet, gzip or uncompressed."""
     if fmt not in ("csv", "parquet"):
         raise ValueError("format must be 'csv' or 'parquet'")
     if compression not in ("gzip", "none"):
@@ -64,9 +64,11 @@ def landing_write(df: DataFrame, path: str, fmt: str = "parquet", compression: s
     w = df.write.mode("overwrite").option("compression", codec)
     if fmt == "csv":
         w = (
-            w.option("header", "true")
+            w.option("header", str(header).lower())
+            .option("escape", '"')
             .options(**KEEP_BLANKS)
             .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
             .option("nullValue", "")
             .option("emptyValue", '""')
         )

@@ -56,25 +56,20 @@ def csv_scan_header(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.csv(path)
 
 
-def csv_scan_headerless(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Raw CSV without a header, one table per call; columns are text unless a schema is given."""
-    reader = spark.read.option("header", "false").option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def multi_format_scan(spark: SparkSession, path: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV (with header) or JSON lines, inferring the schema when none is given."""
-    if fmt == "csv":
-        reader = spark.read.option("header", "true").option("inferSchema", str(schema is None).lower())
-    elif fmt == "json":
-        reader = spark.read.format("json")
-    else:
-        reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
+def csv_scan_headerless(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """CSV without a header as ``landing_write(..., header=False)`` leaves it; the schema names the columns."""
+    return (
+        spark.read.schema(schema)
+        .option("header", "false")
+        .option("escape", '"')
+        .option("multiLine", "true")
+        .option("lineSep", "\n")
+        .option("mode", "FAILFAST")
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("recursiveFileLookup", "true")
+        .csv(path)
+    )
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

@@ -12,6 +12,8 @@ from carelake.plans import (
     catalog_jobs,
     claims_jobs,
     claims_sql,
+    comparison_jobs,
+    comparison_sql,
     db_changes,
     db_sql,
     report_jobs,
@@ -35,6 +37,9 @@ VIEWS = [
     (claims_jobs.flagship_provider_revenue, claims_sql.FLAGSHIP_PROVIDER_REVENUE),
     (claims_jobs.provider_yoy_change, claims_sql.PROVIDER_YOY_CHANGE),
     (claims_jobs.provider_procedure_mix_shift, claims_sql.PROVIDER_PROCEDURE_MIX_SHIFT),
+    (comparison_jobs.provider_peer_benchmark, comparison_sql.PROVIDER_PEER_BENCHMARK),
+    (comparison_jobs.provider_unified_profile, comparison_sql.PROVIDER_UNIFIED_PROFILE),
+    (comparison_jobs.claims_price_benchmark, comparison_sql.CLAIMS_PRICE_BENCHMARK),
 ]
 
 DASHBOARDS = [
@@ -82,6 +87,9 @@ REPORTS = [
     (audit_jobs.audit_history, audit_sql.AUDIT_HISTORY),
     (audit_jobs.audit_retention, audit_sql.AUDIT_RETENTION),
     (audit_jobs.quality_alerts, audit_sql.QUALITY_ALERTS),
+    (audit_jobs.quality_runs_monthly, audit_sql.QUALITY_RUNS_MONTHLY),
+    (comparison_jobs.claims_version_diff, comparison_sql.CLAIMS_VERSION_DIFF),
+    (comparison_jobs.claims_load_lineage, comparison_sql.CLAIMS_LOAD_LINEAGE),
     (report_jobs.claims_profile, report_sql.CLAIMS_PROFILE),
     (report_jobs.claims_measure_outliers, report_sql.CLAIMS_MEASURE_OUTLIERS),
     (report_jobs.claims_schema_drift, report_sql.CLAIMS_SCHEMA_DRIFT),
