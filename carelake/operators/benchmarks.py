@@ -51,7 +51,7 @@ def provider_peer_benchmark(claims: DataFrame) -> DataFrame:
         F.col("about.type").alias("provider_type"),
         F.col("about.state").alias("state"),
         F.round(safe_div(number("paid"), number("services")), 6).alias("paid_per_service"),
-    )
+    ).checkpoint()  # read several times below
     group = ["provider_type", "state"]
     ranked = _ranked(providers.where("provider_type IS NOT NULL AND paid_per_service IS NOT NULL"), group, "paid_per_service")
     sizes = ranked.groupBy(*group).agg(F.sum("n").alias("peer_count"))

@@ -12,6 +12,7 @@ from carelake.operators.quality import passed_rows
 from carelake.operators.staging import register_sql_functions
 from carelake.plans.claims_jobs import claims, flagged_claims
 from carelake.plans.db_changes import db_apply_changes
+from carelake.plans.workspace import shared_root
 
 DEFAULT_FROM = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 DEFAULT_TO = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
@@ -30,6 +31,7 @@ def claims_load_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 def provider_peer_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """Each provider's payment per service against providers of its type and state."""
+    shared_root(spark)
     return benchmarks.provider_peer_benchmark(claims(spark, root))
 
 
