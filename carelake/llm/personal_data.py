@@ -10,12 +10,12 @@ Everything runs as Spark expressions; only counts over a fixed set of values rea
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.spans import digits, matches
+from carelake.llm.spans import digits, matches, without
 from carelake.llm.tables import read, settled
 
 KINDS = ("email", "ip", "card", "phone")
@@ -68,8 +68,7 @@ def _candidates(text: Column, kind: str, pattern: str, strict: bool) -> Column:
     """Matches with votes (1 for, -1 against, 0 none) and the features that the classifier reads."""
 
     def judged(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40)))
-        value = span["value"]
+        before, value = span["before"], span["value"]
         votes = [
             F.lit(1 if strict else 0),
             F.when(value.rlike(_KNOWN[kind]), 1).otherwise(-1),
@@ -142,21 +141,22 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     touch no strict match. The order is that of ``KINDS``, then of the text. Null and empty texts
     have none.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    arrays = [_candidates(text, k, _STRICT[k], True) for k in KINDS] + [_candidates(text, k, p, False) for k, p in _LOOSE.items()]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    text, rest = F.col("text"), F.col("rest")
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = texts.withColumn("rest", F.when(reduce(Column.__or__, [text.rlike(p) for p in _LOOSE.values()]), text))
+    for kind in KINDS:  # what strict patterns match is not searched again
+        texts = texts.withColumn("rest", without(rest, _STRICT[kind], partial(_passes, kind)))
+    arrays = [_candidates(text, k, _STRICT[k], True) for k in KINDS] + [_candidates(F.coalesce(rest, F.lit("")), k, p, False) for k, p in _LOOSE.items()]
     found = settled(texts.select("id", F.concat(*arrays).alias("spans")))
     odds, start = _feature_odds(found.select(F.explode("spans").alias("s")).select("s.*"))
     spans = F.col("spans")
     if odds:
         table = F.create_map(*(x for feature, o in odds.items() for x in (F.lit(feature), F.lit(o))))
         least = math.log(ACCEPT_FROM / (1 - ACCEPT_FROM))
-        strict = F.filter("spans", lambda s: s["strict"])
 
         def accepted(s: Column) -> Column:
             total = F.aggregate(s["features"], F.lit(start), lambda a, f: a + F.coalesce(table[f], F.lit(0.0)))
-            free = ~F.exists(strict, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"]))
-            return s["strict"] | ((total >= least) & free)
+            return s["strict"] | (total >= least)
 
         spans = F.when(F.exists("spans", lambda s: ~s["strict"]), F.filter("spans", accepted)).otherwise(spans)
     rank = {k: i for i, k in enumerate(KINDS)}

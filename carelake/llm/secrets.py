@@ -28,12 +28,13 @@ _TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 _FORMATS = r"^(AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]+|[sr]k_live_[A-Za-z0-9]+)$"
 _SECRET = r"(?i:password|passwd|secret|token|api_?key|credential)s?[\"']?\s{0,9}(?:=>|:=|[=:])\s{0,9}"
 _ASSIGNED = _SECRET + r"[\"']?$"
-# A quoted value goes on to its closing quote, another one to white space, without the punctuation of the text around it.
+# A quoted value goes on to its closing quote, another one to white space. Punctuation at its end is cut afterwards.
 _VALUE = (
     rf"(?<=[=:>\s]\")(?<={_SECRET}\")(?:[^\"\\\n]|\\.)++"
     rf"|(?<=[=:>\s]')(?<={_SECRET}')(?:[^'\\\n]|\\.)++"
-    rf"|(?<=[=:>\s])(?<={_SECRET})(?![=>\"'])(?:(?!&\w{{1,40}}=)[^\s\"']|[\"'](?=\w))+(?<![.,;:)\]}}])"
+    rf"|(?<=[=:>\s])(?<={_SECRET})(?![=>\"'])(?:[^\s\"'&]|&(?!\w{{1,40}}=)|[\"'](?=\w))++"
 )
+_PUNCTUATION = ".,;:)]}"
 _HARMLESS = r"^([A-Z]?[a-z]+|[0-9]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
 _NUMBER = r"^[0-9.,]{1,7}$"  # such as a number of tokens
 _NAMES = r"(?i)(password|passwd|secret|token|key|credential|auth|login)"
@@ -46,16 +47,14 @@ def candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str | None
     """Every long token and every value of a secret's name with its place, the text around it and its path."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     path = F.col(path_col) if path_col else F.lit("")
-    found = F.transform(
-        matches(text, f"{_VALUE}|{_TOKEN}"),
-        lambda s: F.struct(
-            s["start"].alias("start"),
-            s["end"].alias("end"),
-            s["value"].alias("value"),
-            F.substring(text, F.greatest(s["start"] - 29, F.lit(1)), F.least(s["start"], F.lit(30))).alias("before"),
-            F.substring(text, s["end"] + 1, F.lit(10)).alias("after"),
-        ),
-    )
+
+    def cut(s: Column) -> Column:
+        before = F.substring(s["before"], -30, 30)
+        value = F.when(before.rlike("[\"']$"), s["value"]).otherwise(F.rtrim(s["value"], F.lit(_PUNCTUATION)))
+        after = F.when(value == s["value"], s["after"]).otherwise("")
+        return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"), before.alias("before"), after.alias("after"))
+
+    found = F.filter(F.transform(matches(text, f"{_VALUE}|{_TOKEN}"), cut), lambda s: s["value"] != "")
     return docs.select(F.col(id_col).alias("id"), path.cast("string").alias("path"), F.explode(found).alias("s")).select("id", "path", "s.*")
 
 
@@ -68,7 +67,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
         "switches": F.regexp_count(value, F.lit("[a-z][^a-z]|[A-Z][^A-Z]|[0-9][^0-9]")) / size,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / size,
         "upper": F.regexp_count(value, F.lit("[A-Z]")) / size,
-        "distinct": F.size(F.array_distinct(F.split(value, ""))) / size,
+        "distinct": F.size(F.filter(F.array(*map(F.lit, map(chr, range(0x21, 0x7F)))), value.contains)) / size,
         "covered": 1 - F.length(rest) / size,
         "named": F.col("before").rlike(_NAMES),
         "quoted": F.col("before").rlike("[\"'=]$") | F.col("after").rlike("^[\"']"),
