@@ -7,8 +7,9 @@ it more often before the whole sets are compared. How rare a shingle is comes fr
 all texts in a table of fixed size; it decides the order only, never a result.
 
 Texts with equal sets are joined once, as a class. Where a shingle sits in the prefix of many
-classes, they are first compared with the most typical of them, the one with the fewest shingles of
-its own; classes already connected need no further comparison with each other. All other pairs that
+classes, each is first compared with one typical class, which has few shingles of its own. Those left over
+are compared with another one of the largest connected part, over several rounds. Classes already
+connected need no further comparison with each other. All other pairs that
 share enough are candidates. A bit sketch of each set bounds how much two sets can have in common,
 and only pairs within that bound have their whole sets compared.
 
@@ -33,33 +34,42 @@ from carelake.llm.tables import read, settled
 
 SIMILARITY = 80  # percent
 
-_COUNTERS = 1 << 18
+_COUNTERS = 1 << 22
+_COUNTED_TOGETHER = 1 << 14
 _SLOTS = 1 << 23
 _MOST_MATCHES = 8
 _CROWD = 4
+_ROUNDS = 2  # of comparing crowds with typical documents
 _SKETCH = 1024  # bits
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(46)).astype(np.int64)
+    return (shingles >> np.uint64(42)).astype(np.int64)
 
 
 def _shingle_counts(texts: DataFrame) -> np.ndarray:
-    """In how many texts the shingles of each of 262,144 hash ranges occur."""
+    """In how many texts the shingles of each of 4,194,304 hash ranges occur."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(_COUNTERS, np.int64)
+        total = np.zeros(_COUNTERS, np.int32)
         for batch in batches:
-            sets = [_bucket(shingle_set(text)) for text in batch["text"]]
-            total += np.bincount(np.concatenate(sets or [total[:0]]), minlength=_COUNTERS)
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": used, "n": total[used]})
+            for start in range(0, len(batch), 1000):
+                sets = [_bucket(shingle_set(text)) for text in batch["text"].iloc[start : start + 1000]]
+                np.add.at(total, np.concatenate(sets), 1)
+        parts = total.reshape(-1, _COUNTED_TOGETHER)
+        used = np.flatnonzero(parts.any(axis=1))
+        if len(used):
+            yield pd.DataFrame({"part": used, "counts": list(parts[used])})
 
-    rows = texts.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    total = np.zeros(_COUNTERS, np.int64)
-    for bucket, n in rows.collect():  # one row per range at most
-        total[bucket] = n
-    return total
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [np.sum(rows["counts"].tolist(), axis=0, dtype=np.int64)]})
+
+    rows = texts.select("text").mapInPandas(count, "part int, counts array<int>").groupBy("part").applyInPandas(add, "part int, counts array<long>")
+    total = np.zeros((_COUNTERS // _COUNTED_TOGETHER, _COUNTED_TOGETHER), np.int64)
+    found = rows.toPandas()  # 256 rows at most
+    for part, counts in zip(found["part"], found["counts"], strict=True):
+        total[part] = counts
+    return total.ravel()
 
 
 def _prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[int, np.ndarray]:
@@ -138,9 +148,8 @@ def _near(percent: int) -> str:
     return f"100 * least(l.n, r.n) >= {percent} * greatest(l.n, r.n)"
 
 
-def _promising(met: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, apart) of the rows (l, r) that may be similar by their prefixes and sketches."""
-    pairs = met.groupBy(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).agg(F.count("*").alias("shared"))
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b, apart) of those (a, b, shared) that may be similar by their prefixes and sketches."""
     about = classes.select("doc", "matches", "n", (F.col("n") - F.size("prefix")).alias("rest"), "sketch")
     both = pairs.join(about.alias("x"), F.col("a") == F.col("x.doc")).join(about.alias("y"), F.col("b") == F.col("y.doc"))
     n = F.col("x.n") + F.col("y.n")
@@ -152,29 +161,39 @@ def _promising(met: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return settled(both.where((F.col("shared") >= needed) & (apart <= n - 2 * overlap)).select("a", "b", apart.alias("apart")))
 
 
-def _around_typical(postings: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b, apart) between the most typical document of a crowded shingle and the others."""
-    crowded = postings.where(F.col("met") > _CROWD)
-    common = crowded.groupBy("doc").agg((F.count("*") / F.first("n")).alias("typical"))
-    first = crowded.join(common, "doc").groupBy("token").agg(F.max(F.struct("typical", F.xxhash64("doc"), "doc", "n")).alias("r"))
-    stars = crowded.select("token", F.struct("doc", "n").alias("l")).join(first, "token")
-    return _promising(stars.where(f"l.doc != r.doc AND {_near(percent)}"), classes, percent)
-
+def _around_typical(loose: DataFrame, hubs: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """One candidate (a, b, apart) at most for each loose document, and the typical documents they are made with.
 
-def _across(postings: DataFrame, tied: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b, apart) between documents that are not known to be connected."""
+    Both tables hold (token, doc, n). A shingle's typical document is the hub with the fewest shingles of its
+    own. Each loose document meets the most typical one among those of all its shingles.
+    """
+    typical = hubs.groupBy("doc").agg((F.count("*") / F.first("n")).alias("typical"))
+    first = hubs.join(typical, "doc").groupBy("token").agg(F.max(F.struct("typical", F.xxhash64("doc").alias("tie"), "doc", "n")).alias("r"))
+    met = loose.select("token", F.struct("doc", "n").alias("l")).join(first, "token").where(f"l.doc != r.doc AND {_near(percent)}")
+    chosen = met.groupBy("l.doc").agg(F.max("r")["doc"].alias("hub"))
+    prefixes = classes.select("doc", "prefix")
+    shared = F.size(F.array_intersect("prefix", "other")).alias("shared")
+    pairs = settled(chosen.join(prefixes, "doc").join(prefixes.toDF("hub", "other"), "hub").select("doc", "hub", shared))
+    links = pairs.groupBy(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).agg(F.max("shared").alias("shared"))
+    return _promising(links, classes, percent), pairs.select(F.col("hub").alias("doc")).distinct()
+
+
+def _open(postings: DataFrame, tied: DataFrame) -> DataFrame:
+    """Postings of shingles whose documents are not all connected, with each document's ``part`` and the largest, ``main``."""
     sizes = tied.groupBy("component").agg(F.count("*").alias("size"))
     known = tied.join(sizes, "component").withColumnRenamed("node", "doc")
-    placed = settled(
-        postings.join(known, "doc", "left").select(
-            "token", "doc", "n", F.coalesce("component", "doc").alias("part"), F.coalesce("size", F.lit(1)).alias("size")
-        )
-    )
-    open_tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max(F.struct("size", "part"))["part"].alias("main"))
-    placed = placed.join(open_tokens.where("low != high").select("token", "main"), "token")
+    part, size = F.coalesce("component", "doc").alias("part"), F.coalesce("size", F.lit(1)).alias("size")
+    placed = settled(postings.join(known, "doc", "left").select("token", "doc", "n", "met", part, size))
+    tokens = placed.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.max(F.struct("size", "part"))["part"].alias("main"))
+    return placed.join(tokens.where("low != high").select("token", "main"), "token")
+
+
+def _across(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b, apart) between documents that are not known to be connected."""
     left, right = placed.where("part != main").alias("l"), placed.alias("r")
     met = left.join(right, F.expr(f"l.token = r.token AND l.part != r.part AND (r.part = r.main OR l.doc < r.doc) AND {_near(percent)}"))
-    return _promising(met, classes, percent)
+    pairs = met.groupBy(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).agg(F.count("*").alias("shared"))
+    return _promising(pairs, classes, percent)
 
 
 def _links(texts: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
@@ -183,10 +202,18 @@ def _links(texts: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     classes = settled(signed.where("n > 0").groupBy("same").agg(F.min(columns).alias("c")).select("c.*"))
     tokens = classes.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count("*").alias("met")).where("met > 1")
     postings = settled(classes.select("doc", "n", F.explode("prefix").alias("token")).join(tokens, "token"))
-    found = _similar(texts, _around_typical(postings, classes, percent), percent)
-    tied = settled(components(found))
-    found = found.union(_similar(texts, _across(postings, tied, classes, percent), percent))
-    return found
+    loose = hubs = postings.where(F.col("met") > _CROWD)
+    found = tried = None
+    for _ in range(_ROUNDS):
+        candidates, used = _around_typical(loose, hubs, classes, percent)
+        new = _similar(texts, candidates, percent)
+        found, tried = (new, settled(used)) if found is None else (found.union(new), tried.union(settled(used)))
+        placed = _open(postings, settled(components(found)))
+        crowded = placed.where(F.col("met") > _CROWD)
+        loose, hubs = crowded.where("part != main"), crowded.where("part = main").join(tried, "doc", "left_anti")
+        if new.isEmpty():
+            break
+    return found.union(_similar(texts, _across(placed, classes, percent), percent))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = SIMILARITY) -> DataFrame:
