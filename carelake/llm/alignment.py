@@ -4,8 +4,8 @@ Both cut a text's bytes into tokens that follow one another, so a token of one o
 tokens of the other. Each token points to the farthest-right token that it overlaps. Doubling these
 pointers leads every token to the last one of its group; groups end where tokens of both end.
 
-Tokens of a byte-level tokenizer and of a SentencePiece model are compared. Neither joins a word with
-white space after it, so words are cut once, each with the white space before it.
+Tokens of a byte-level tokenizer and of a SentencePiece model are compared. Where neither joins a
+word with the white space after it, words are cut once, each with the white space before it.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ from carelake.llm.tables import read, stored
 
 _MOST_CACHED = 400_000
 _BLOCK_LINKS = 2_000_000  # links of the documents that are looked up together
-_WORD = re.compile(r"\s*\S+|\s+")
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -66,8 +65,10 @@ class TokenPair:
             np.array([f"{i}{mark}" for mark in marks for i in range(len(table))], object)
             for table, marks in zip(self.bytes, (",|", ",;"), strict=True)
         ]
-        across = re.compile(rf"[^\s{SPACE}][\s{SPACE}]")
-        self.by_word = not any(across.search(sp.id_to_piece(i)) for i in range(len(sp)))
+        # Words end before white space that neither tokenizer joins to what is before it.
+        joined = {c for i in range(len(sp)) for c in re.findall(rf"(?<=[^\s{SPACE}])[\s{SPACE}]", sp.id_to_piece(i))}
+        gaps = "".join(c for c in " \n\t" if c.replace(" ", SPACE) not in joined)
+        self.word = re.compile(rf"\s*\S+(?:(?![{gaps}])\s+\S*)*|\s+" if gaps else ".+", re.DOTALL)
         self.words: dict[str, tuple[bytes, bytes] | None] = {}
 
     def _cut(self, word: str) -> tuple[bytes, bytes] | None:
@@ -86,7 +87,7 @@ class TokenPair:
         if not text or SPACE in text or self.second.normal(text) != SPACE + text.replace(" ", SPACE):
             return None
         known, cuts = self.words, []
-        for word in _WORD.findall(" " + text) if self.by_word else [" " + text]:
+        for word in self.word.findall(" " + text):
             cut = known[word] if word in known else self._cut(word)
             if cut is None:
                 return None
