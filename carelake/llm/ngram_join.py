@@ -9,9 +9,9 @@ all texts in a table of fixed size; it decides the order only, never a result.
 Texts with equal sets are joined once, as a class. Where a shingle sits in the prefix of many
 classes, each is first compared with one typical class, which has few shingles of its own. Those left over
 are compared with another one of the largest connected part, over several rounds. Classes already
-connected need no further comparison with each other. All other pairs that
-share enough are candidates. A bit sketch of each set bounds how much two sets can have in common,
-and only pairs within that bound have their whole sets compared.
+connected need no further comparison with each other. All others of a shingle meet in blocks of bounded
+size, where a bit sketch of each set bounds how much two sets can have in common. Pairs within that bound that
+share enough of their prefixes have their whole sets compared.
 
 The result is groups. How many near copies a text has is not known, because texts of one group are
 not all compared with each other.
@@ -41,6 +41,9 @@ _MOST_MATCHES = 8
 _CROWD = 4
 _ROUNDS = 2  # of comparing crowds with typical documents
 _SKETCH = 1024  # bits
+_BLOCK = 2048  # documents of a shingle that meet another such block at a time
+_TOGETHER = 1 << 14  # rows of the tiles that one call compares, about
+_PAIRS = 1 << 19  # compared at once
 
 
 def _bucket(shingles: np.ndarray) -> np.ndarray:
@@ -189,11 +192,39 @@ def _open(postings: DataFrame, tied: DataFrame) -> DataFrame:
 
 
 def _across(placed: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b, apart) between documents that are not known to be connected."""
-    left, right = placed.where("part != main").alias("l"), placed.alias("r")
-    met = left.join(right, F.expr(f"l.token = r.token AND l.part != r.part AND (r.part = r.main OR l.doc < r.doc) AND {_near(percent)}"))
-    pairs = met.groupBy(F.least("l.doc", "r.doc").alias("a"), F.greatest("l.doc", "r.doc").alias("b")).agg(F.count("*").alias("shared"))
-    return _promising(pairs, classes, percent)
+    """Candidates (a, b, apart) between documents that are not known to be connected.
+
+    The documents of a shingle are dealt into blocks of bounded size, and each pair of blocks is a tile
+    of its own. Tiles are compared as arrays; only pairs that pass the bounds on sizes and sketches leave them.
+    """
+    own, other = F.col("own"), F.col("other")
+    blocks = F.ceil(F.col("met") / _BLOCK).cast("long")
+    groups = (placed.agg(F.sum(blocks)).first()[0] or 0) // _TOGETHER + 1
+    dealt = placed.withColumn("own", F.pmod(F.xxhash64("doc"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    side = F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side")  # 0: a block with itself
+    tile = F.xxhash64("token", F.least(own, other), F.greatest(own, other)).alias("tile")
+    rows = dealt.join(classes.select("doc", "sketch"), "doc").select(tile, side, "doc", "n", "part", (F.col("part") == F.col("main")).alias("tied"), "sketch")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["tile", "tied"])  # tied ones last: they need no comparison with each other
+        tile, side, doc, n, part = (rows[c].to_numpy() for c in ("tile", "side", "doc", "n", "part"))
+        sketch = np.concatenate(rows["sketch"].tolist()).view(np.uint64).reshape(len(rows), -1)
+        later = np.where(rows["tied"], 0, np.searchsorted(tile, tile, side="right") - np.arange(len(rows)) - 1)
+        ends, found = np.cumsum(later), [np.zeros((2, 0), np.int64)]
+        for start in range(0, ends[-1], _PAIRS):
+            place = np.arange(start, min(start + _PAIRS, ends[-1]))
+            i = np.searchsorted(ends, place, side="right")
+            j = i + 1 + place - ends[i] + later[i]
+            both, least = n[i] + n[j], np.minimum(n[i], n[j])
+            possible = (part[i] != part[j]) & ((side[i] != side[j]) | (side[i] == 0)) & (100 * least >= percent * (both - least))
+            i, j, both = i[possible], j[possible], both[possible]
+            apart = np.bitwise_count(sketch[i] ^ sketch[j]).sum(axis=1, dtype=np.int64)
+            close = apart <= both + 2 * (-both * percent // (100 + percent))  # minus twice the least overlap, rounded up
+            found.append(np.sort([doc[i[close]], doc[j[close]]], axis=0))
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"])
+
+    met = rows.groupBy(F.pmod("tile", F.lit(groups))).applyInPandas(compare, "a long, b long")
+    return _promising(met.groupBy("a", "b").agg(F.count("*").alias("shared")), classes, percent)
 
 
 def _links(texts: DataFrame, signed: DataFrame, percent: int) -> DataFrame:

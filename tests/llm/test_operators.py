@@ -47,15 +47,37 @@ def corpus():
     return [None, "", " \t\n", "one two", "ONE\ttwo", "one two three", *near, near[0], " ".join(base[:90] + words(2, 30)), " ".join(words(3, 4000))]
 
 
-def test_near_duplicates_equal_all_pairs(spark, corpus):
+def near_copies(texts):
+    """Size of each text's shingle set and its smallest connected text, from all pairs."""
     sets = []
-    for text in corpus:
+    for text in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
     links = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     want = lowest(range(len(sets)), links)
+    return {i: (len(s), want[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates_equal_all_pairs(spark, corpus):
     got = ngram_join.near_duplicates(docs(spark, corpus)).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), want[i]) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == near_copies(corpus)
+
+
+def test_a_crowd_around_the_threshold_meets_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "_BLOCK", 5)
+    monkeypatch.setattr(ngram_join, "_TOGETHER", 40)
+    monkeypatch.setattr(ngram_join, "_PAIRS", 7)
+    draw, base, texts = random.Random(8), words(8, 100), []
+    for _ in range(90):
+        text = list(base)
+        for at in draw.sample(range(100), draw.randint(1, 5)):
+            text[at] = f"new{draw.randrange(40)}"
+        texts.append(" ".join(text))
+    want = near_copies(texts)
+    assert 3 < len({low for _, low in want.values()}) < 80
+    got = ngram_join.near_duplicates(docs(spark, texts)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
+    assert ngram_join.near_duplicates(docs(spark, texts).limit(0)).isEmpty()
 
 
 @pytest.mark.parametrize("size", [1 << 20, 3 << 20, (5 << 19) + 7])
