@@ -4,20 +4,19 @@ Both cut a text's bytes into tokens that follow one another, so a token of one o
 tokens of the other. Each token points to the farthest-right token that it overlaps. Doubling these
 pointers leads every token to the last one of its group; groups end where tokens of both end.
 
-Tokens of a byte-level tokenizer and of a SentencePiece model are compared. Where neither joins a
-word with the white space after it, words are cut once, each with the white space before it.
+Tokens of a byte-level tokenizer and of a SentencePiece model are compared.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,8 @@ from tokenizers import Tokenizer
 from carelake.llm.pieces import SPACE, pieces, read_model
 from carelake.llm.tables import read, stored
 
-_MOST_CACHED = 400_000
+# How byte-level tokenizers split a text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BLOCK_LINKS = 2_000_000  # links of the documents that are looked up together
 
 
@@ -44,56 +44,56 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def byte_encoder(vocabulary: str, spelled: list[bytes]) -> Callable[[str], list[int]]:
+    """Text to ids of a byte-level tokenizer; strings of special tokens are plain text.
+
+    Where ids follow the order of the merges, as they usually do, ids serve as merge ranks, which is
+    about five times faster. ``spelled`` holds the bytes of each id.
+    """
+    rules = json.loads(vocabulary)
+    model, split = rules["model"], rules.get("pre_tokenizer") or {}
+    merged = [model["vocab"].get("".join(m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not rules.get("normalizer")
+    if plain and merged == list(range(256, 256 + len(merged))) and not model.get("ignore_merges"):
+        ranks = {spelled[i]: i for i in range(256 + len(merged))}
+        return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class TokenPair:
     """Both tokenizers, with the bytes of all their tokens."""
 
     def __init__(self, vocabulary: str, model: bytes) -> None:
-        self.first = Tokenizer.from_str(vocabulary)
-        self.first.encode_special_tokens = True  # their strings in a text are plain text
         self.second = pieces(model)
         letters, entries = _byte_letters(), json.loads(vocabulary)["model"]["vocab"]
         sp = self.second.model
-        self.bytes = [b""] * self.first.get_vocab_size(), [b""] * len(sp)
+        self.bytes = [b""] * (max(entries.values()) + 1), [b""] * len(sp)
         for entry, i in entries.items():
             self.bytes[0][i] = bytes(letters[c] for c in entry)
         for i in range(len(sp)):
             piece = sp.id_to_piece(i)
             self.bytes[1][i] = bytes([int(piece[3:5], 16)]) if sp.is_byte(i) else piece.replace(SPACE, " ").encode()
+        self.first = byte_encoder(vocabulary, self.bytes[0])
         self.sizes = [np.array([len(b) for b in table]) for table in self.bytes]
         # Ids as text, followed by what separates a token from the next: of its own group, then of the next.
         self.names = [
             np.array([f"{i}{mark}" for mark in marks for i in range(len(table))], object)
             for table, marks in zip(self.bytes, (",|", ",;"), strict=True)
         ]
-        # Words end before white space that neither tokenizer joins to what is before it.
-        joined = {c for i in range(len(sp)) for c in re.findall(rf"(?<=[^\s{SPACE}])[\s{SPACE}]", sp.id_to_piece(i))}
-        gaps = "".join(c for c in " \n\t" if c.replace(" ", SPACE) not in joined)
-        self.word = re.compile(rf"\s*\S+(?:(?![{gaps}])\s+\S*)*|\s+" if gaps else ".+", re.DOTALL)
-        self.words: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _cut(self, word: str) -> tuple[bytes, bytes] | None:
-        """Ids of both tokenizers as 32-bit numbers; None if either does not spell the word."""
-        ids = self.first.encode(word, add_special_tokens=False).ids, self.second.encode(word.replace(" ", SPACE))
-        same = all(b"".join([table[i] for i in own]) == word.encode() for table, own in zip(self.bytes, ids, strict=True))
-        cut = tuple(np.array(own, np.int32).tobytes() for own in ids) if same else None
-        if len(word) < 100:
-            if len(self.words) >= _MOST_CACHED:
-                self.words.clear()
-            self.words[word] = cut
-        return cut
 
     def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of a space and the text in both tokenizers; None if either does not spell it exactly."""
-        if not text or SPACE in text or self.second.normal(text) != SPACE + text.replace(" ", SPACE):
+        if not text or SPACE in text:
+            return None
+        spaced, marked = " " + text, SPACE + text.replace(" ", SPACE)
+        if self.second.normal(text) != marked:
+            return None
+        ids, data = (self.first(spaced), self.second.encode(marked)), spaced.encode()
+        if any(b"".join([table[i] for i in own]) != data for table, own in zip(self.bytes, ids, strict=True)):
             return None
-        known, cuts = self.words, []
-        for word in self.word.findall(" " + text):
-            cut = known[word] if word in known else self._cut(word)
-            if cut is None:
-                return None
-            cuts.append(cut)
-        first, second = zip(*cuts, strict=True)
-        return np.frombuffer(b"".join(first), np.int32), np.frombuffer(b"".join(second), np.int32)
+        return np.array(ids[0], np.int32), np.array(ids[1], np.int32)
 
 
 @lru_cache(maxsize=2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
@@ -50,6 +51,21 @@ def plain(tokenizers, text):
     return (len(ids[0]), len(ids[1]), len(groups), ";".join(groups)), links
 
 
+def test_ids_are_those_of_the_tokenizer(tokenizers):
+    vocabulary = alignment.read_vocabulary()
+    own = alignment.token_pair(vocabulary, alignment.read_model())
+    other = json.loads(vocabulary)
+    other["model"]["merges"].reverse()  # ids no longer follow the merges
+    slow = Tokenizer.from_str(json.dumps(other))
+    every = [chr(c) for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f" a{c}b1{c}2 {c}!" for c in every[i : i + 64]) for i in range(0, len(every), 64)]
+    texts += ["<|endoftext|> it's", "ab" * 50_000, " " * 5_000, "DON'T \r\n x"]
+    encode = alignment.byte_encoder(json.dumps(other), own.bytes[0])
+    for text in texts:
+        assert own.first(text) == tokenizers[0].encode(text, add_special_tokens=False).ids
+    assert encode("unbelievable words") == slow.encode("unbelievable words", add_special_tokens=False).ids != own.first("unbelievable words")
+
+
 def test_alignment_equals_all_pairs(spark, tokenizers):
     draw = random.Random(3)
     parts = ["unbelievable", "Größe", "naïve", "  ", "\n\n", "\t", "12,345.67", "<|endoftext|>", "<s>", "<0x41>", "日本語", "🙂", "don't", " ", "a" * 50, "\x1c", " ", "\x00"]
