@@ -44,3 +44,22 @@ def test_latest_versions_move_only_repeated_claims(spark):
     rows = spark.createDataFrame([], STAGED_CLAIMS_SCHEMA)
     plan = latest_claim_versions(rows)._jdf.queryExecution().optimizedPlan().toString()
     assert "bitmap_construct_agg" in plan and plan.index("Union") < plan.index("Window")
+
+
+def test_evolving_a_table_stores_its_batch_once(spark, tmp_path):
+    from carelake.plans.catalog_jobs import evolve_table
+
+    spark.range(10).select(F.col("id").alias("k"), F.lit(2021).alias("year")).write.partitionBy("year").parquet(str(tmp_path / "t"))
+    calls = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            calls.add(b.num_rows)
+            yield b
+
+    batch = spark.range(5, 15).select(F.col("id").alias("k"), F.lit(2021).alias("year"), F.lit("x").alias("added"))
+    batch = batch.mapInArrow(count, batch.schema)
+    schema = evolve_table(spark, batch, str(tmp_path / "t"), ["k"], str(tmp_path / "scratch"), by="year")
+    got = {(r.k, r.added) for r in spark.read.schema(schema).parquet(str(tmp_path / "t")).collect()}
+    assert got == {(k, "x" if k >= 5 else None) for k in range(15)}
+    assert calls.value == 10
