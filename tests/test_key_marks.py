@@ -63,3 +63,14 @@ def test_evolving_a_table_stores_its_batch_once(spark, tmp_path):
     got = {(r.k, r.added) for r in spark.read.schema(schema).parquet(str(tmp_path / "t")).collect()}
     assert got == {(k, "x" if k >= 5 else None) for k in range(15)}
     assert calls.value == 10
+
+
+def test_lineage_groups_only_repeated_claims(spark):
+    from carelake.operators.quality import quality_flags
+    from carelake.operators.staging import register_sql_functions
+    from carelake.operators.versions import load_lineage
+    from carelake.schema import STAGED_CLAIMS_SCHEMA
+
+    register_sql_functions(spark)
+    plan = load_lineage(quality_flags(spark.createDataFrame([], STAGED_CLAIMS_SCHEMA)))._jdf.queryExecution().analyzed().toString()
+    assert "bitmap_construct_agg" in plan
