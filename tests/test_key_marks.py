@@ -74,3 +74,19 @@ def test_lineage_groups_only_repeated_claims(spark):
     register_sql_functions(spark)
     plan = load_lineage(quality_flags(spark.createDataFrame([], STAGED_CLAIMS_SCHEMA)))._jdf.queryExecution().analyzed().toString()
     assert "bitmap_construct_agg" in plan
+
+
+def test_version_diff_groups_only_repeated_claims(spark):
+    import datetime as dt
+
+    from carelake.operators.versions import version_diff
+    from carelake.schema import STAGED_CLAIMS_SCHEMA
+
+    times = [dt.datetime(2024, m, 1, tzinfo=dt.timezone.utc) for m in (1, 5, 9)]
+    rows = [("once-old", times[0], "1"), ("once-new", times[1], "1"), ("too-new", times[2], "1"), ("revised", times[0], "1"), ("revised", times[1], "2")]
+    claims = spark.createDataFrame(
+        [tuple({"record_id": k, "file_modified_at": at, "tot_benes": n}.get(c) for c in STAGED_CLAIMS_SCHEMA.names) for k, at, n in rows], STAGED_CLAIMS_SCHEMA
+    )
+    diff = version_diff(claims, dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc))
+    assert {(r.record_id, r.change, r.old_tot_benes, r.new_tot_benes) for r in diff.collect()} == {("once-new", "added", None, 1.0), ("revised", "revised", 1.0, 2.0)}
+    assert "bitmap_construct_agg" in diff._jdf.queryExecution().analyzed().toString()
