@@ -106,7 +106,11 @@ def provider_revenue_performance(claims: DataFrame) -> DataFrame:
 
 
 def provider_service_analysis(claims: DataFrame) -> DataFrame:
-    df = _measures(claims.where(F.col("rndrng_npi").isNotNull() & F.col("hcpcs_cd").isNotNull()), "rndrng_npi", "hcpcs_cd", "year")
+    # Few rows share a provider and procedure, so adding up before the shuffle would only fill memory with
+    # sums that are wider than the rows.
+    keys = ["rndrng_npi", "hcpcs_cd"]
+    known = claims.where(F.col("rndrng_npi").isNotNull() & F.col("hcpcs_cd").isNotNull())
+    df = _measures(known.select(*keys, "year", *[c for _, c in MEASURE_READERS.values()]).repartition(*keys), *keys, "year")
     g = df.groupBy("rndrng_npi", "hcpcs_cd").agg(
         F.count(F.lit(1)).alias("data_points"),
         _sum("S").alias("sS"),
