@@ -29,14 +29,15 @@ def load_table(landed: DataFrame, path: str, run_at: dt.datetime) -> DataFrame:
     the time of the batch that brought them.
     """
     spark = landed.sparkSession
-    rows = with_ingestion_stamp(ensure_record_id(landed.distinct()), run_at)
+    stamped = with_ingestion_stamp(ensure_record_id(landed), run_at)
     if not path_exists(spark, path):
-        create_table_like(rows, path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    held, new = table.select(landed.columns).alias("held"), rows.alias("new")
-    same = [F.col(f"held.`{c}`").eqNullSafe(F.col(f"new.`{c}`")) for c in landed.columns]
-    insert_initial(new.join(held, same, "left_anti"), path)
-    return spark.read.schema(rows.schema).parquet(path)
+        create_table_like(stamped, path)
+    table = spark.read.schema(stamped.schema).parquet(path)
+    # One aggregate drops both repeats and rows that the table holds.
+    both = landed.withColumn("_held", F.lit(False)).unionByName(table.select(landed.columns).withColumn("_held", F.lit(True)))
+    new = both.groupBy(landed.columns).agg(F.bool_or("_held").alias("_held")).where("NOT _held").drop("_held")
+    insert_initial(with_ingestion_stamp(ensure_record_id(new), run_at), path)
+    return spark.read.schema(stamped.schema).parquet(path)
 
 
 def load_tables(

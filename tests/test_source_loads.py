@@ -109,3 +109,20 @@ def test_running_totals_equal_totals_in_one_go(spark, odd, tmp_path):
         totals = [F.sum(a).cast("decimal(22,2)") for a in ("billed_amt", "allowed_amt", "paid_amt")]
         want = apply_changes(seen).groupBy("rndrng_npi").agg(F.count("*"), *totals)
         assert sorted(map(tuple, provider_totals(spark, ledger).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_load_compares_rows_without_a_join(spark, tmp_path, monkeypatch):
+    from carelake.plans import source_tables
+    from carelake.plans.claims_jobs import DEFAULT_RUN_AT
+
+    plans, insert = [], source_tables.insert_initial
+
+    def seen(df, path):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        insert(df, path)
+
+    monkeypatch.setattr(source_tables, "insert_initial", seen)
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a")], "n int, t string")
+    for _ in range(2):
+        assert source_tables.load_table(rows, str(tmp_path / "t"), DEFAULT_RUN_AT).count() == 2
+    assert len(plans) == 2 and not any("Join" in p for p in plans)
