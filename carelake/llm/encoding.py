@@ -81,6 +81,14 @@ def boundary_states(matrices: list[np.ndarray]) -> list[int]:
     return [0, *states[::-1]]
 
 
+def traced_chunks(own: Pieces, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ids of chunks whose ends are fixed. A batch holds thousands of long chunks, so ids leave one chunk at a time."""
+    for batch in batches:
+        for row in batch.itertuples():
+            ids = np.array(own.encode(row.text[row.entry : row.size + row.leave]), np.int32)
+            yield pd.DataFrame({"hash": [row.hash], "chunk": [row.chunk], "ids": [ids]})
+
+
 def _encoded_chunks(texts: DataFrame, model: bytes) -> DataFrame:
     """Ids of giant texts (hash, text), each text once."""
 
@@ -104,10 +112,7 @@ def _encoded_chunks(texts: DataFrame, model: bytes) -> DataFrame:
         return rows[["hash", "chunk"]].assign(entry=states[:-1], leave=states[1:])
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own = pieces(model)
-        for batch in batches:
-            rows = zip(batch["text"], batch["entry"], batch["size"] + batch["leave"], strict=True)
-            yield batch[["hash", "chunk"]].assign(ids=[own.encode(text[start:end]) for text, start, end in rows])
+        return traced_chunks(pieces(model), batches)
 
     parts = texts.mapInPandas(cut, _CHUNKS).repartition("hash", "chunk")
     if pieces(model).summed:

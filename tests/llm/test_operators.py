@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -191,6 +192,14 @@ def test_encoding_spells_the_texts_and_counts_agree(spark):
     assert got[4].ids == own.encode(own.normal(giant))
 
 
+def test_ids_of_long_chunks_leave_one_chunk_at_a_time():
+    own, text = pieces(read_model()), "other strands " * 300
+    batch = pd.DataFrame({"hash": [b"a"] * 40, "chunk": range(40), "text": text, "size": len(text), "entry": 0, "leave": 0})
+    frames = list(encoding.traced_chunks(own, iter([batch])))
+    assert [list(f["chunk"]) for f in frames] == [[k] for k in range(40)]
+    assert all(f["ids"][0].dtype == np.int32 and f["ids"][0].tolist() == own.encode(text) for f in frames)
+
+
 def small_vocabulary(folder, kind):
     """Path of a model that is trained on made-up words."""
     path = str(folder / kind)
