@@ -1,53 +1,56 @@
 """Claims and amounts per provider, kept up to date from landed change files.
 
-Each claim's newest image is state that Spark keeps with the stream's checkpoint. When a newer change
-arrives, the stream takes back what the old image had added and adds the new one. These entries land
-in a ledger exactly once, so a restart neither loses nor repeats any, and the ledger's sums are
-current after every batch.
+The ledger remembers each claim's newest image. When a newer change arrives, the stream takes back
+what the old image had added and adds the new one. Every batch writes its entries into a folder of its
+own, so a restart neither loses nor repeats any, and the ledger's sums are current after every batch.
+All claims of a batch are compared with the ledger in one join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from carelake.plans.workspace import path_exists
 from carelake.schema import DB_CHANGES_SCHEMA
-from carelake.streaming.ingest import read_landed, stage_stream
+from carelake.sinks.files import parquet_replace_partition
+from carelake.streaming.ingest import merge_stream, read_landed
 
 AMOUNTS = ("billed_amt", "allowed_amt", "paid_amt")
 
-_AMOUNT_FIELDS = ", ".join(f"{a} decimal(12,2)" for a in AMOUNTS)
-_IMAGE = f"change_seq long, deleted boolean, rndrng_npi string, {_AMOUNT_FIELDS}"
-LEDGER_SCHEMA = f"entry int, rndrng_npi string, {_AMOUNT_FIELDS}"
+_IMAGE = ("change_seq", "entry", "rndrng_npi", *AMOUNTS)
+# An entry adds a claim (1), takes it back (-1), or only remembers that it is deleted (0).
+LEDGER_SCHEMA = f"claim_id long, change_seq long, entry int, rndrng_npi string, {', '.join(f'{a} decimal(12,2)' for a in AMOUNTS)}, batch long"
+
+
+def _read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger) if path_exists(spark, ledger) else spark.createDataFrame([], LEDGER_SCHEMA)
+
 
+def _newest(images: DataFrame, name: str) -> DataFrame:
+    return images.groupBy(F.col("claim_id").alias(f"{name}_id")).agg(F.max(F.struct(*_IMAGE)).alias(name))
 
-def _entries(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a claim's new changes take back (-1) and add (1), at most one entry each."""
-    old = new = state.get if state.exists else None
-    for batch in batches:
-        row = batch.loc[batch["change_seq"].idxmax()]
-        if new is None or row["change_seq"] > new[0]:
-            amounts = [None if pd.isna(row[a]) else row[a] for a in AMOUNTS]
-            new = (int(row["change_seq"]), bool(row["deleted"]), row["rndrng_npi"], *amounts)
-    if new is old:  # copies and older changes alter nothing
-        return
-    state.update(new)
-    rows = [(entry, *image[2:]) for entry, image in ((-1, old), (1, new)) if image is not None and not image[1]]
-    if rows:
-        yield pd.DataFrame(rows, columns=["entry", "rndrng_npi", *AMOUNTS])
+
+def new_entries(held: DataFrame, changes: DataFrame) -> DataFrame:
+    """What a batch of changes takes back and adds, given the ledger before it; at most one entry each per claim."""
+    added = F.when(F.col("op") == "D", 0).otherwise(1).alias("entry")
+    new = _newest(changes.select("claim_id", "change_seq", added, "rndrng_npi", *AMOUNTS), "new")
+    both = new.join(_newest(held.where("entry >= 0"), "old"), F.col("new_id").eqNullSafe(F.col("old_id")), "left")
+    newer = both.where("old IS NULL OR new.change_seq > old.change_seq")  # copies and older changes alter nothing
+    back = F.when(F.col("old.entry") == 1, F.col("old").withField("entry", F.lit(-1)))
+    entries = newer.select(F.col("new_id").alias("claim_id"), F.explode(F.array("new", back)).alias("e"))
+    return entries.where("e IS NOT NULL").select("claim_id", "e.*")
 
 
 def stream_provider_totals(spark: SparkSession, landed: str, ledger: str, checkpoint: str, max_files: int | None = None) -> None:
     """Bring the ledger up to date with all change files that have landed."""
-    changes = read_landed(spark, landed, DB_CHANGES_SCHEMA, max_files_per_trigger=max_files)
-    deleted = F.coalesce(F.col("op") == "D", F.lit(False)).alias("deleted")
-    images = changes.select("claim_id", "change_seq", deleted, "rndrng_npi", *AMOUNTS)
-    entries = images.groupBy("claim_id").applyInPandasWithState(_entries, LEDGER_SCHEMA, _IMAGE, "append", GroupStateTimeout.NoTimeout)
-    stage_stream(entries, ledger, checkpoint)
+
+    def enter(changes: DataFrame, batch: int) -> None:
+        own = changes.sparkSession
+        held = _read_ledger(own, ledger).where(F.col("batch") < batch)  # a batch that is run again replaces its entries
+        parquet_replace_partition(new_entries(held, changes), ledger, "batch", batch)
+
+    merge_stream(read_landed(spark, landed, DB_CHANGES_SCHEMA, max_files_per_trigger=max_files), enter, checkpoint)
 
 
 def provider_totals(spark: SparkSession, ledger: str) -> DataFrame:
@@ -58,6 +61,5 @@ def provider_totals(spark: SparkSession, ledger: str) -> DataFrame:
         value = F.sum(F.col("entry") * F.col(amount)).cast("decimal(22,2)")
         return F.when(present > 0, value).alias(amount.replace("_amt", "_total"))
 
-    entries = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
-    sums = entries.groupBy("rndrng_npi").agg(F.sum("entry").alias("claims"), *map(total, AMOUNTS))
+    sums = _read_ledger(spark, ledger).groupBy("rndrng_npi").agg(F.sum("entry").alias("claims"), *map(total, AMOUNTS))
     return sums.where("claims > 0")

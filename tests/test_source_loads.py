@@ -111,6 +111,21 @@ def test_running_totals_equal_totals_in_one_go(spark, odd, tmp_path):
         assert sorted(map(tuple, provider_totals(spark, ledger).collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_a_batch_of_changes_is_compared_with_the_ledger_in_one_join(spark):
+    from carelake.streaming.provider_totals import LEDGER_SCHEMA, new_entries
+
+    held = [(1, 5, 1, "a"), (2, 5, 1, "a"), (3, 5, 0, "a"), (4, 3, 1, "a"), (4, 3, -1, "a"), (4, 5, 1, "b")]
+    held = spark.createDataFrame([(*r, None, None, None, 0) for r in held], LEDGER_SCHEMA)
+    rows = [(1, 5, "U", "z"), (2, 6, "D", "a"), (3, 4, "U", "z"), (4, 6, "U", "c"), (4, 7, None, "d"), (5, 1, "D", "a"), (6, 1, "I", "a")]
+    changes = spark.createDataFrame(rows, "claim_id long, change_seq long, op string, rndrng_npi string")
+    changes = changes.withColumns({a: F.lit(None).cast("decimal(12,2)") for a in ("billed_amt", "allowed_amt", "paid_amt")})
+    entries = new_entries(held, changes)
+    got = sorted((r.claim_id, r.change_seq, r.entry, r.rndrng_npi) for r in entries.collect())
+    assert got == [(2, 5, -1, "a"), (2, 6, 0, "a"), (4, 5, -1, "b"), (4, 7, 1, "d"), (5, 1, 0, "a"), (6, 1, 1, "a")]
+    plan = entries._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Pandas" not in plan
+
+
 def test_a_load_compares_rows_without_a_join(spark, tmp_path, monkeypatch):
     from carelake.plans import source_tables
     from carelake.plans.claims_jobs import DEFAULT_RUN_AT
