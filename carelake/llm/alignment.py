@@ -174,6 +174,21 @@ def align(
     return texts.mapInPandas(rows, f"id {kind}, n_a long, n_b long, n_groups long, groups string, links array<long>").withColumnRenamed("id", id_col)
 
 
+def link_blocks(batches: Iterator[pd.DataFrame], most: int = _BLOCK_LINKS) -> Iterator[pd.DataFrame]:
+    """Rows that follow one another, as many as hold ``most`` links together; only a single row may hold more."""
+    held, links = [], 0
+    for batch in batches:
+        start = 0
+        for at, found in enumerate(batch["links"]):
+            if links and links + len(found) > most:
+                yield pd.concat([*held, batch.iloc[start:at]], ignore_index=True)
+                held, links, start = [], 0, at
+            links += len(found)
+        held.append(batch.iloc[start:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def with_support(aligned: DataFrame) -> DataFrame:
     """Replace ``links`` by how well the corpus supports them: ``n_links``, ``n_best``, ``count_sum``.
 
@@ -187,23 +202,21 @@ def with_support(aligned: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            sizes = batch["links"].map(len).to_numpy()
-            for _, part in batch.groupby(np.cumsum(sizes) // _BLOCK_LINKS, sort=False):
-                count = part["links"].map(len).to_numpy()
-                pairs, place = np.unique(np.concatenate(part["links"].tolist()), return_inverse=True)
-                each, times = np.unique(np.repeat(np.arange(len(part)), count) * max(len(pairs), 1) + place, return_counts=True)
-                doc, place = np.divmod(each, max(len(pairs), 1))
-                edges = np.searchsorted(doc, np.arange(1, len(part)))
-                nothing = [None] * (len(part) - 1)
-                yield part.drop(columns="links").assign(
-                    block=block,
-                    places=np.split(place.astype(np.int32), edges),
-                    times=np.split(times.astype(np.int32), edges),
-                    pairs=[pairs, *nothing],
-                    holders=[np.bincount(place, minlength=len(pairs)).astype(np.int32), *nothing],
-                )
-                block += 1
+        for part in link_blocks(batches):
+            if part.empty:
+                continue
+            count = part["links"].map(len).to_numpy()
+            pairs, place = np.unique(np.concatenate(part.pop("links").tolist()), return_inverse=True)
+            holders = np.zeros(len(pairs), np.int32)
+            places, times = [], []
+            for own in np.split(place.astype(np.int32), np.cumsum(count)[:-1]):
+                each, n = np.unique(own, return_counts=True)
+                holders[each] += 1
+                places.append(each)
+                times.append(n.astype(np.int32))
+            nothing = [None] * (len(part) - 1)
+            yield part.assign(block=block, places=places, times=times, pairs=[pairs, *nothing], holders=[holders, *nothing])
+            block += 1
 
     docs = stored(aligned.mapInPandas(pack, packed), "alignment")
     pairs = docs.where("pairs IS NOT NULL").select("block", F.posexplode(F.arrays_zip("pairs", "holders")).alias("place", "p")).select("block", "place", "p.*")

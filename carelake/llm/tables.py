@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.plans.workspace import new_run_dir, shared_root
+from carelake.sinks.files import session_setting
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,8 +32,10 @@ def in_training_part(doc_id: str | Column) -> Column:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet into the session's shared folder, and read from there.
 
-    Takes less room than ``settled`` where rows hold long arrays or texts.
+    Takes less room than ``settled`` where rows hold long arrays or texts. Python functions get such rows in
+    batches of about 4 MB, not of 10,000 rows.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    with session_setting(df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20)):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

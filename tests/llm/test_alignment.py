@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -86,6 +87,14 @@ def test_alignment_equals_all_pairs(spark, tokenizers):
     assert [tuple(r) for r in rows] == [(len(x), sum(held[k] == highest[k[0]] for k in x), sum(held[k] for k in x)) for x in rated]
 
 
+def test_blocks_hold_a_bounded_number_of_links_however_rows_arrive():
+    sizes = [3, 0, 4, 9, 1, 1, 30, 0, 2, 7, 1]
+    rows = pd.DataFrame({"id": range(len(sizes)), "links": [np.zeros(n, np.int64) for n in sizes]})
+    for step in (1, 2, 5, 20):
+        blocks = [b["id"].tolist() for b in alignment.link_blocks((rows.iloc[k : k + step] for k in range(0, len(rows), step)), 10)]
+        assert blocks == [[0, 1, 2], [3, 4], [5], [6, 7], [8, 9, 10]] or blocks == [[0, 1, 2], [3, 4], [5], [6], [7, 8, 9, 10]]
+
+
 def test_long_texts(spark, tokenizers):
     text = " ".join(str(random.Random(i).random()) for i in range(60_000))
     docs = spark.createDataFrame([(0, text, "x", 1), (1, "x" * 200_000, "x", 1)], DOCS)
