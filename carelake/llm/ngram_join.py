@@ -20,6 +20,7 @@ not all compared with each other.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -50,6 +51,16 @@ def _bucket(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(42)).astype(np.int64)
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as compressed bytes, in the narrowest type that holds all of them."""
+    return zlib.compress(counts.astype(np.min_scalar_type(counts.max())).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    data = zlib.decompress(packed)
+    return np.frombuffer(data, f"u{len(data) // _COUNTED_TOGETHER}")
+
+
 def _shingle_counts(texts: DataFrame) -> np.ndarray:
     """In how many texts the shingles of each of 4,194,304 hash ranges occur."""
 
@@ -62,17 +73,19 @@ def _shingle_counts(texts: DataFrame) -> np.ndarray:
         parts = total.reshape(-1, _COUNTED_TOGETHER)
         used = np.flatnonzero(parts.any(axis=1))
         if len(used):
-            yield pd.DataFrame({"part": used, "counts": list(parts[used])})
+            yield pd.DataFrame({"part": used, "counts": [_packed(p) for p in parts[used]]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [np.sum(rows["counts"].tolist(), axis=0, dtype=np.int64)]})
-
-    rows = texts.select("text").mapInPandas(count, "part int, counts array<int>").groupBy("part").applyInPandas(add, "part int, counts array<long>")
-    total = np.zeros((_COUNTERS // _COUNTED_TOGETHER, _COUNTED_TOGETHER), np.int64)
-    found = rows.toPandas()  # 256 rows at most
-    for part, counts in zip(found["part"], found["counts"], strict=True):
-        total[part] = counts
-    return total.ravel()
+        total = np.zeros(_COUNTED_TOGETHER, np.int64)
+        for packed in rows["counts"]:
+            total += _unpacked(packed)
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "counts": [_packed(total)]})
+
+    kind = "part int, counts binary"
+    rows = texts.select("text").mapInPandas(count, kind).groupBy("part").applyInPandas(add, kind)
+    found = {part: _unpacked(packed) for part, packed in rows.collect()}  # 256 rows at most
+    none = np.zeros(_COUNTED_TOGETHER, np.uint8)
+    return np.concatenate([found.get(part, none) for part in range(_COUNTERS // _COUNTED_TOGETHER)])
 
 
 def _prefix(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[int, np.ndarray]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from carelake.llm import embedding_dedup, encoding, exact_dedup, mixing, ngram_join, personal_data, quality, secrets, token_counts, toxicity
 from carelake.llm.pieces import pieces, read_model
-from carelake.llm.shingles import word_hashes
+from carelake.llm.shingles import shingle_set, word_hashes
 from carelake.llm.tables import in_training_part
 
 DOCS = "doc_id long, text string, component string, n int"  # the last two clash with names used inside
@@ -265,6 +265,16 @@ def test_a_word_of_few_toxic_examples_counts(spark):
     assert set(got[200].evidence) <= set(range(100, 107))
 
 
+def test_shingle_counts_are_exact_and_small(spark):
+    texts = [" ".join(f"w{k % 7}-{i}" for i in range(40)) for k in range(300)]
+    counts = ngram_join._shingle_counts(docs(spark, texts).repartition(3))
+    want = np.zeros(len(counts), np.int64)
+    for text in texts:
+        np.add.at(want, ngram_join._bucket(shingle_set(text)), 1)
+    assert (counts == want).all()
+    assert counts.nbytes <= 2 * len(counts)  # every task gets them
+
+
 def test_nearest_examples_equal_all_pairs():
     draw = np.random.default_rng(4)
     index = toxicity.ExampleIndex({str(k): k for k in range(300)}, draw.random(300), np.zeros(500, int), np.arange(500), np.zeros(1), np.zeros(1))
