@@ -3,7 +3,8 @@
 All words of the labelled examples form an inverted index. Its posting lists are cut into blocks of
 examples, each with its highest weight. A text's words and those maxima bound its cosine with all
 examples of a block, so blocks that cannot hold a near example are never opened, and the nearest
-examples found are exact. Their votes count by closeness and are turned into a probability on the
+examples found are exact. The most common words, whose lists hold most examples, are a matrix instead: what
+they add to the cosines of many texts is one product. Their votes count by closeness and are turned into a probability on the
 examples themselves, each scored without itself.
 
 A word weighs more the rarer it is and the more unevenly it occurs in the two classes of examples.
@@ -30,12 +31,24 @@ TOXIC_FROM = 0.7
 
 _BLOCK = 64
 _OPENED_FIRST = 4
+_COMMON = 256  # words that are a matrix
+_TOGETHER = 250  # texts scored at once
 _WORD = re.compile(r"[^\W\d_]+")
+_GAPS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))  # blanks for ASCII other than letters
+
+
+def _word_list(text: str | None) -> list[str]:
+    """All words of the whole text in order, in lower case: its longest runs of letters."""
+    text = (text or "").lower()
+    parts = text.encode().translate(_GAPS).decode().split()
+    if text.isascii():
+        return parts
+    return [word for part in parts for word in ((part,) if part.isalpha() else _WORD.findall(part))]
 
 
 def _words(text: str | None) -> Counter[str]:
     """How often each word occurs in the whole text."""
-    return Counter(_WORD.findall((text or "").lower()))
+    return Counter(_word_list(text))
 
 
 def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -57,15 +70,23 @@ class ExampleIndex:
 
     def vector(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of a text's unit vector; both are empty for a text without indexed terms."""
-        found = [(k, n) for word, n in words.items() if (k := self.terms.get(word)) is not None]
-        terms, n = np.array(found, np.int64).reshape(-1, 2).T
+        terms = np.fromiter((self.terms.get(word, -1) for word in words), np.int64, len(words))
+        n = np.fromiter(words.values(), np.int64, len(words))[terms >= 0]
+        terms = terms[terms >= 0]
         x = (1 + np.log(n)) * self.weights[terms]
         return terms, x / max(np.sqrt(x @ x), 1e-300)
 
     def post(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-        """Build the posting lists from the examples' vectors."""
+        """Build the posting lists and the matrix of common terms from the examples' vectors."""
         example = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
         term, weight = (np.concatenate([v[i] for v in vectors]) for i in (0, 1))
+        common = np.argsort(-np.bincount(term, minlength=len(self.terms)), kind="stable")[:_COMMON]
+        self.row = np.full(len(self.terms), -1)  # of each common term in the matrix
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), (len(vectors) // _BLOCK + 1) * _BLOCK))
+        listed = self.row[term] < 0
+        self.matrix[self.row[term[~listed]], example[~listed]] = weight[~listed]
+        term, example, weight = term[listed], example[listed], weight[listed]
         order = np.lexsort((example, term))
         term, self.example, self.weight = term[order], example[order], weight[order]
         place = term * (len(vectors) // _BLOCK + 1) + self.example // _BLOCK
@@ -75,15 +96,29 @@ class ExampleIndex:
         self.top = np.maximum.reduceat(self.weight, begin) if len(begin) else self.weight
         self.first = np.searchsorted(term[begin], np.arange(len(self.terms) + 1))  # block of each term
 
-    def nearest(self, vector: tuple[np.ndarray, np.ndarray], skip: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Cosine and position of the nearest examples, leaving out position ``skip``; 0 where there is none."""
-        terms, x = vector
+    def common(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common terms add to the cosine of each text (rows) with each example."""
+        x = np.zeros((len(vectors), len(self.matrix)))
+        for k, (terms, weights) in enumerate(vectors):
+            row = self.row[terms]
+            x[k, row[row >= 0]] = weights[row >= 0]
+        return x @ self.matrix
+
+    def nearest(
+        self, vector: tuple[np.ndarray, np.ndarray], skip: int | None = None, common: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Cosine and position of the nearest examples, leaving out position ``skip``; 0 where there is none.
+
+        ``common`` is the text's row of what ``common`` returns, if known.
+        """
+        cosines = self.common([vector])[0] if common is None else common.copy()
+        listed = self.row[vector[0]] < 0
+        terms, x = vector[0][listed], vector[1][listed]
         size = self.first[terms + 1] - self.first[terms]
         lists, x = _ranges(self.first[terms], size), np.repeat(x, size)
         block = self.block[lists]
         blocks = len(self.ids) // _BLOCK + 1
-        bounds = np.bincount(block, x * self.top[lists], blocks)
-        cosines = np.zeros(max(blocks * _BLOCK, NEIGHBOURS))
+        bounds = np.bincount(block, x * self.top[lists], blocks) + cosines.reshape(blocks, _BLOCK).max(axis=1)
         closed = bounds > 0
         promising = np.zeros(blocks, bool)
         promising[np.argsort(-bounds, kind="stable")[:_OPENED_FIRST]] = True
@@ -96,12 +131,14 @@ class ExampleIndex:
             if skip is not None:
                 cosines[skip] = 0
             closed &= ~promising
-            least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS]
+            best = np.sort(cosines.reshape(blocks, _BLOCK).max(axis=1))  # of each block
+            least = best[-NEIGHBOURS] if blocks >= NEIGHBOURS else 0
             promising = bounds >= least * (1 - 1e-9)
-        at = np.flatnonzero(cosines >= least) if least > 0 else np.flatnonzero(cosines)
-        at = at[np.argsort(-cosines[at], kind="stable")][:NEIGHBOURS]
-        near = np.zeros(NEIGHBOURS)
-        near[: len(at)] = cosines[at]
+        at = np.flatnonzero(cosines >= least * (1 - 1e-9)) if least > 0 else np.flatnonzero(cosines)
+        found = np.round(cosines[at], 12)  # equal examples stay equal, however their sums were rounded
+        order = np.argsort(-found, kind="stable")[:NEIGHBOURS]
+        at, near = at[order], np.zeros(NEIGHBOURS)
+        near[: len(at)] = found[order]
         return near, np.append(at, np.zeros(NEIGHBOURS - len(at), np.int64))
 
     def toxic_votes(self, near: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -143,7 +180,7 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
         total, rows = np.zeros(len(terms), np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                total[[terms[w] for w in set(_WORD.findall((text or "").lower())) if w in terms]] += 1
+                total[[terms[w] for w in set(_word_list(text)) if w in terms]] += 1
             rows += len(batch)
         seen = np.flatnonzero(total)
         yield pd.DataFrame({"term": np.append(seen, -1), "n": np.append(total[seen], rows)})
@@ -198,13 +235,14 @@ def score_toxicity(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id",
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = shared.value
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.iloc[start : start + 1000]
+            for start in range(0, len(batch), _TOGETHER):
+                part = batch.iloc[start : start + _TOGETHER]
                 near, at = np.zeros((len(part), NEIGHBOURS)), np.zeros((len(part), NEIGHBOURS), np.int64)
                 scores = np.zeros(len(part))
                 if len(index.ids):
-                    for k, text in enumerate(part["text"]):
-                        near[k], at[k] = index.nearest(index.vector(_words(text)))
+                    vectors = [index.vector(_words(text)) for text in part["text"]]
+                    for k, common in enumerate(index.common(vectors)):
+                        near[k], at[k] = index.nearest(vectors[k], common=common)
                     scores = np.interp(index.toxic_votes(near, at), index.votes, index.score)
                 yield pd.DataFrame(
                     {

@@ -275,6 +275,26 @@ def test_shingle_counts_are_exact_and_small(spark):
     assert counts.nbytes <= 2 * len(counts)  # every task gets them
 
 
+def test_words_are_runs_of_letters():
+    for text in ["It's 2x_Fine, x9y\tEND", "Größe—ÉTÉ x²y 12é3 İx", "中文 字،كلمة ٣c", "a\u00a0b\u2028c\x1fd", "", None]:
+        assert toxicity._word_list(text) == re.findall(r"[^\W\d_]+", (text or "").lower())
+
+
+@pytest.mark.parametrize("common", [0, 20])
+def test_common_words_are_added_up_for_many_texts_at_once(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "_COMMON", common)
+    draw = np.random.default_rng(5)
+    index = toxicity.ExampleIndex({str(k): k for k in range(90)}, draw.random(90), np.zeros(400, int), np.arange(400), np.zeros(1), np.zeros(1))
+    vectors = [index.vector({str(k): 1 for k in draw.zipf(1.3, 9) % 90}) for _ in range(400)]
+    index.post(vectors)
+    rows = np.zeros((400, 90))
+    for row, (terms, x) in zip(rows, vectors, strict=True):
+        row[terms] = x
+    for k, part in enumerate(index.common(vectors)):
+        near, _ = index.nearest(vectors[k], common=part)
+        assert near == pytest.approx(np.sort(rows @ rows[k])[::-1][: toxicity.NEIGHBOURS])
+
+
 def test_nearest_examples_equal_all_pairs():
     draw = np.random.default_rng(4)
     index = toxicity.ExampleIndex({str(k): k for k in range(300)}, draw.random(300), np.zeros(500, int), np.arange(500), np.zeros(1), np.zeros(1))
