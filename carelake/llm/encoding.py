@@ -16,6 +16,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,14 +138,15 @@ def encode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mode
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
 
-    def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = pieces(model)
-        for batch in batches:
+        for batch in batches:  # of up to 10,000 texts, so only some are Python strings at a time
             for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                yield pd.DataFrame({"id": part["id"], "ids": [np.array(own.encode(own.normal(t)), np.int32) for t in part["text"]]})
+                part = batch.slice(start, 500)
+                ids = [np.array(own.encode(own.normal(t)), np.int32) for t in part["text"].to_pylist()]
+                yield pa.RecordBatch.from_arrays([part["id"], pa.array(ids, pa.list_(pa.int32()))], ["id", "ids"])
 
-    short = texts.where(F.length("text") <= CHUNK).mapInPandas(whole, f"id {kind}, ids array<int>")
+    short = texts.where(F.length("text") <= CHUNK).mapInArrow(whole, f"id {kind}, ids array<int>")
     giant = texts.where(F.length("text") > CHUNK).withColumn("hash", F.unhex(F.sha2("text", 256)))
     cut = _encoded_chunks(giant.select("hash", "text").dropDuplicates(["hash"]), model)
     return short.union(giant.select("id", "hash").join(cut, "hash").select("id", "ids")).withColumnRenamed("id", id_col)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import in_training_part, read, settled
+from carelake.llm.tables import in_training_part, read, settled, small_batches
 
 MOST_EXAMPLES = 2000  # of each class
 NEIGHBOURS = 5
@@ -168,7 +168,8 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
             found = [_words(text) for text in batch["text"]]
             yield batch[["id", "toxic"]].assign(words=[" ".join(f) for f in found], n=[list(f.values()) for f in found])
 
-    rows = chosen.mapInPandas(counted, "id long, toxic int, words string, n array<int>").collect()
+    with small_batches(docs.sparkSession):
+        rows = chosen.mapInPandas(counted, "id long, toxic int, words string, n array<int>").collect()
     examples = sorted(((r["toxic"], r["words"].split(), r["n"], r["id"]) for r in rows), key=lambda r: (r[0], sorted(r[1]), r[3]))
     terms = {word: k for k, word in enumerate(sorted({word for e in examples for word in e[1]}))}
     toxic, ids = np.array([e[0] for e in examples], np.int64), np.array([e[3] for e in examples], np.int64)
@@ -187,8 +188,9 @@ def build_index(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
 
     per_term = docs.select("text").mapInPandas(frequency, "term int, n long").groupBy("term").agg(F.sum("n"))
     counts = np.zeros(len(terms) + 1)
-    for k, n in per_term.toLocalIterator():
-        counts[k] = n  # the number of documents comes last
+    with small_batches(docs.sparkSession):
+        for k, n in per_term.toLocalIterator():
+            counts[k] = n  # the number of documents comes last
     sizes, share = np.bincount(toxic, minlength=2), np.zeros((2, len(terms)))
     for c, words, _, _ in examples:
         share[c, [terms[w] for w in words]] += 1 / sizes[c]

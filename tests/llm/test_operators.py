@@ -18,7 +18,7 @@ import corpus_pipeline
 from carelake.llm import embedding_dedup, encoding, exact_dedup, mixing, ngram_join, personal_data, quality, secrets, token_counts, toxicity
 from carelake.llm.pieces import pieces, read_model
 from carelake.llm.shingles import shingle_set, word_hashes
-from carelake.llm.tables import in_training_part
+from carelake.llm.tables import in_training_part, settled
 
 DOCS = "doc_id long, text string, component string, n int"  # the last two clash with names used inside
 
@@ -312,6 +312,17 @@ def test_nearest_examples_equal_all_pairs():
         assert want[at[near > 0]] == pytest.approx(near[near > 0])
 
 
+def test_long_texts_reach_python_functions_in_small_batches(spark):
+    def held(batches):
+        for batch in batches:
+            yield pd.DataFrame({"length": [int(batch["text"].str.len().sum())]})
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    lengths = [r["length"] for r in settled(texts.mapInPandas(held, "length long")).collect()]
+    assert sum(lengths) == 2000 * 10_000
+    assert max(lengths) < 5 << 20
+
+
 def test_the_pipeline_keeps_one_of_each_text(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     table = spark.read.parquet(f"{folder}/documents.parquet")
